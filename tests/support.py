@@ -39,14 +39,10 @@ def normalise(value):
     if value is None:
         return None
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
+        return None if math.isnan(value) else value
+    if isinstance(value, (bool, int, str)):
         return value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
@@ -57,12 +53,14 @@ def normalise(value):
     return value
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 4)) if isinstance(v, float) else repr(v)) for v in row)
+
+
 def spark_rows(df, columns=None):
     columns = columns or df.columns
-    return sorted(
-        (tuple(normalise(r[c]) for c in columns) for r in df.select(*columns).collect()),
-        key=repr,
-    )
+    rows = [tuple(normalise(r[c]) for c in columns) for r in df.select(*columns).collect()]
+    return sorted(rows, key=_sort_key)
 
 
 def duck_rows(sql: str, folder: str, columns=None, tables=TABLES):
@@ -76,11 +74,22 @@ def duck_rows(sql: str, folder: str, columns=None, tables=TABLES):
     rows = rel.fetchall()
     columns = columns or names
     index = [names.index(c) for c in columns]
-    return sorted((tuple(normalise(r[i]) for i in index) for r in rows), key=repr)
+    return sorted((tuple(normalise(r[i]) for i in index) for r in rows), key=_sort_key)
 
 
-def assert_same(df, sql: str, folder: str):
-    got = spark_rows(df)
-    want = duck_rows(sql, folder, df.columns)
+def same_value(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def assert_rows_equal(got, want):
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert all(same_value(a, b) for a, b in zip(g, w)), (g, w)
+
+
+def assert_same(df, sql: str, folder: str):
+    assert_rows_equal(spark_rows(df), duck_rows(sql, folder, df.columns))
