@@ -55,16 +55,24 @@ def as_timestamp(as_of: Column | datetime | str) -> Column:
 
 
 def recent_history(
-    df: DataFrame, as_of: Column | datetime | str, days: int = 90, ts: str = "timestamp"
+    df: DataFrame,
+    as_of: Column | datetime | str,
+    days: int = 90,
+    ts: str = "timestamp",
+    partition_date: str | None = None,
 ) -> DataFrame:
     """Rows strictly newer than ``as_of`` minus ``days`` days, with no upper bound.
 
     A row exactly ``days`` days old is dropped, rows after ``as_of`` are kept and a NULL
     timestamp never qualifies. The cutoff is a literal or a scalar subquery, so the filter
-    is pushed into the scan.
+    is pushed into the scan. On a table partitioned by event date, name that column as
+    ``partition_date`` and the same cutoff also prunes whole partitions.
     """
     cutoff = as_timestamp(as_of) - F.make_dt_interval(F.lit(days))
-    return df.where(F.col(ts) > cutoff)
+    recent = df.where(F.col(ts) > cutoff)
+    if partition_date is not None:
+        recent = recent.where(F.col(partition_date) >= F.to_date(cutoff))
+    return recent
 
 
 def below_reorder_point(inventory: DataFrame) -> DataFrame:

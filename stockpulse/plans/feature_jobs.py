@@ -7,8 +7,10 @@ Every function takes ``(spark, folder)``, where ``folder`` holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.operators import features
+from stockpulse.operators.selection import recent_history
 from stockpulse.schemas import FEATURE_COLUMNS
 from stockpulse.sources.tables import read_named, replace_table, read_table
 from stockpulse.workspace import new_run_folder
@@ -103,10 +105,22 @@ HAVING COUNT(*) > 0
 """
 
 
+RECENT_DEMAND_HISTORY_SQL = """
+SELECT * FROM demand_data
+WHERE timestamp > (SELECT MAX(timestamp) FROM demand_data) - INTERVAL 90 DAY
+"""
+
+
 def _demand(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "demand_data")
 
 
+def recent_demand_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand rows of the 90 days before the newest demand event, the training window."""
+    demand = _demand(spark, folder)
+    return recent_history(demand, demand.select(F.max("timestamp")).scalar(), 90)
+
+
 def demand_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity 1, 7 and 30 transactions earlier over the single global series."""
     return features.demand_lags(_demand(spark, folder))
