@@ -12,8 +12,16 @@ from stockpulse.functions.columns import newest_first
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no NULL in any column, used or not."""
-    return df.na.drop(how="any")
+    """Rows with no NULL in any column, used or not.
+
+    Written as one ``IS NOT NULL`` test per column so every test reaches the Parquet scan
+    as a pushed filter.
+    """
+    condition = None
+    for c in df.columns:
+        test = F.col(c).isNotNull()
+        condition = test if condition is None else condition & test
+    return df if condition is None else df.where(condition)
 
 
 def latest_per_key(
