@@ -20,7 +20,8 @@ from stockpulse.operators.selection import complete_rows, latest_per_key
 
 @dataclass(frozen=True)
 class PolicyParameters:
-    """Constants of the policy; the defaults are those of the original application."""
+    """Constants of the policy: ordering cost per order, yearly holding cost as a share of
+    unit cost, service level, supplier lead time in days and days per year."""
 
     ordering_cost: float = 50.0
     holding_rate: float = 0.20
