@@ -123,13 +123,17 @@ def with_latest_cost(demand: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def policy_from_statistics(
-    stats: DataFrame, costs: DataFrame, params: PolicyParameters = DEFAULT_POLICY
+    stats: DataFrame,
+    costs: DataFrame,
+    params: PolicyParameters = DEFAULT_POLICY,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The policy from per-product daily statistics and per-product latest costs.
 
     ``stats`` needs ``product_id, total_quantity, active_days, daily_std``; ``costs`` needs
-    ``product_id, unit_cost`` with the NULL costs already removed. Everything is computed in
-    double and rounded once at the end, half away from zero.
+    ``product_id, unit_cost`` with the NULL costs already removed, plus any ``carry``
+    columns, which are passed through. Everything is computed in double and rounded once at
+    the end, half away from zero.
     """
     d = F.col("total_quantity").cast("double") / F.col("active_days")
     annual = F.lit(float(params.days_per_year)) * d
@@ -150,6 +154,7 @@ def policy_from_statistics(
         to_stored_decimal(F.when(valid, eoq).otherwise(zero)).alias("eoq"),
         to_stored_decimal(F.when(valid, reorder).otherwise(zero)).alias("reorder_point"),
         to_stored_decimal(F.when(valid, safety).otherwise(zero)).alias("safety_stock"),
+        *carry,
     )
 
 
@@ -168,13 +173,19 @@ def inventory_policy(
     return policy_from_statistics(stats, costs, params)
 
 
+def _policy_with_newest_reading(demand: DataFrame, inventory: DataFrame, params: PolicyParameters) -> DataFrame:
+    """The policy plus the stock and feed reorder point of the reading that gave the cost,
+    from one pass that picks each product's newest reading."""
+    stats = daily_statistics(daily_demand(demand))
+    newest = latest_costs(inventory).where(F.col("unit_cost").isNotNull())
+    return policy_from_statistics(stats, newest, params, carry=("on_hand", "feed_reorder_point"))
+
+
 def reorder_point_gap(
     demand: DataFrame, inventory: DataFrame, params: PolicyParameters = DEFAULT_POLICY
 ) -> DataFrame:
     """The feed's reorder point on each product's newest reading next to the computed one."""
-    policy = inventory_policy(demand, inventory, params)
-    feed = latest_costs(inventory).select("product_id", "feed_reorder_point")
-    return policy.join(feed, "product_id", "inner").select(
+    return _policy_with_newest_reading(demand, inventory, params).select(
         "product_id",
         "feed_reorder_point",
         F.col("reorder_point").alias("policy_reorder_point"),
@@ -188,9 +199,7 @@ def policy_reorder_alerts(
     demand: DataFrame, inventory: DataFrame, params: PolicyParameters = DEFAULT_POLICY
 ) -> DataFrame:
     """Products whose newest stock reading is below the computed reorder point."""
-    policy = inventory_policy(demand, inventory, params)
-    stock = latest_costs(inventory).select("product_id", "on_hand")
-    return policy.join(stock, "product_id", "inner").select(
+    return _policy_with_newest_reading(demand, inventory, params).select(
         "product_id",
         "on_hand",
         "reorder_point",
