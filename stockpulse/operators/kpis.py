@@ -39,22 +39,26 @@ def overview_kpis(
     inv = _window(inventory, recent)
     dem = _window(demand, recent)
     newest = current_stock_rows(inv)
-    risk_rows = newest if latest_only_risk else inv
+    below = F.count_if(F.col("quantity") < F.col("reorder_point"))
     demand_stats = dem.agg(
         F.avg(F.col("demand_quantity").cast("double")).alias("avg_transaction_demand"),
         F.count(F.lit(1)).alias("demand_rows"),
     )
-    current = newest.agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total"))
-    risk = risk_rows.agg(F.count_if(F.col("quantity") < F.col("reorder_point")).alias("risk"))
+    current = newest.agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total"),
+        below.alias("risk"),
+    )
     inventory_stats = inv.agg(
         F.count_distinct("product_id").alias("products_tracked"),
         F.count(F.lit(1)).alias("inventory_rows"),
+        below.alias("risk"),
     )
+    risk = current.select("risk").scalar() if latest_only_risk else F.col("risk")
     return inventory_stats.select(
         F.col("products_tracked").cast("long").alias("products_tracked"),
         demand_stats.select("avg_transaction_demand").scalar().alias("avg_transaction_demand"),
         current.select("total").scalar().alias("total_current_inventory"),
-        risk.select("risk").scalar().cast("long").alias("stockout_risk"),
+        risk.cast("long").alias("stockout_risk"),
         F.col("inventory_rows"),
         demand_stats.select("demand_rows").scalar().alias("demand_rows"),
     ).where((F.col("inventory_rows") > 0) & (F.col("demand_rows") > 0)).drop(
