@@ -113,6 +113,16 @@ def current_stock_by_product_location(inventory: DataFrame) -> DataFrame:
     )
 
 
+def stockout_risk_by_location(inventory: DataFrame) -> DataFrame:
+    """Per warehouse: products stocked there (by the newest reading of each product and
+    warehouse pair) and how many of those are below their reorder point."""
+    newest = current_stock_rows(inventory, ("product_id", "location"))
+    return newest.groupBy("location").agg(
+        F.count(F.lit(1)).alias("products_tracked"),
+        F.count_if(F.col("quantity") < F.col("reorder_point")).cast("long").alias("products_at_risk"),
+    )
+
+
 def stockout_risk_latest(inventory: DataFrame) -> DataFrame:
     """Products tracked and products below their reorder point on their newest reading."""
     newest = current_stock_rows(inventory)

@@ -73,6 +73,32 @@ def daily_statistics(daily: DataFrame) -> DataFrame:
     )
 
 
+def calendar_day_statistics(daily: DataFrame) -> DataFrame:
+    """Per product, the daily statistics over every calendar day from its first to its last
+    sale, days without sales counting as zero demand.
+
+    ``active_days`` is that span of days. The deviation comes from the sums of totals and
+    of their squares (zero days add nothing to either), so no missing day is ever made up
+    as a row.
+    """
+    x = F.col("total_quantity").cast("double")
+    stats = daily.groupBy("product_id").agg(
+        F.sum("total_quantity").cast("long").alias("total_quantity"),
+        (F.date_diff(F.max("demand_date"), F.min("demand_date")) + 1).cast("long").alias("active_days"),
+        F.sum(x * x).alias("_squares"),
+    )
+    n = F.col("active_days").cast("double")
+    mean = F.col("total_quantity").cast("double") / n
+    variance = (F.col("_squares") - n * mean * mean) / (n - 1)
+    return stats.select(
+        "product_id",
+        "total_quantity",
+        "active_days",
+        mean.alias("mean_daily_demand"),
+        F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("daily_std"),
+    )
+
+
 def demand_rate(demand: DataFrame, days_per_year: int = 365) -> DataFrame:
     """Total demand, active days, average daily demand and annualised demand per product."""
     stats = daily_statistics(daily_demand(demand))
@@ -159,14 +185,21 @@ def policy_from_statistics(
 
 
 def inventory_policy(
-    demand: DataFrame, inventory: DataFrame, params: PolicyParameters = DEFAULT_POLICY
+    demand: DataFrame,
+    inventory: DataFrame,
+    params: PolicyParameters = DEFAULT_POLICY,
+    count_idle_days: bool = False,
 ) -> DataFrame:
     """Economic order quantity, safety stock and reorder point for every product that has
     complete demand rows and a non-NULL latest unit cost.
 
     If annual demand or cost is not positive, all three figures are 0 and the row stays.
+    By default only days with sales count, which overstates slow movers; with
+    ``count_idle_days`` every day between a product's first and last sale counts, idle
+    days as zero demand.
     """
-    stats = daily_statistics(daily_demand(demand))
+    daily = daily_demand(demand)
+    stats = calendar_day_statistics(daily) if count_idle_days else daily_statistics(daily)
     costs = latest_costs(inventory).where(F.col("unit_cost").isNotNull()).select(
         "product_id", "unit_cost"
     )

@@ -99,6 +99,13 @@ OVERVIEW_KPIS_SQL = _OVERVIEW_TEMPLATE.format(
     demand="SELECT * FROM demand_data ORDER BY timestamp DESC NULLS LAST, id DESC LIMIT 1000",
 )
 
+STOCKOUT_RISK_BY_LOCATION_SQL = f"""
+SELECT location, CAST(COUNT(*) AS BIGINT) AS products_tracked,
+       CAST(COUNT(*) FILTER (WHERE quantity < reorder_point) AS BIGINT) AS products_at_risk
+FROM ({CURRENT_STOCK_BY_PRODUCT_LOCATION_SQL}) newest
+GROUP BY location
+"""
+
 STOCKOUT_RISK_LATEST_SQL = """
 WITH newest AS (
   SELECT * FROM (
@@ -170,6 +177,11 @@ def stockout_readings(spark: SparkSession, folder: str) -> DataFrame:
     return below_reorder_point(_inventory(spark, folder))
 
 
+def stockout_risk_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Products tracked and products below their reorder point, per warehouse."""
+    return kpis.stockout_risk_by_location(_inventory(spark, folder))
+
+
 def stockout_risk_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Products below their reorder point on their newest reading."""
     return kpis.stockout_risk_latest(_inventory(spark, folder))

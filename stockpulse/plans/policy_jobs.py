@@ -111,6 +111,35 @@ FROM ({_NEWEST_READING}) n LEFT JOIN ({DEMAND_RATE_SQL}) r ON n.product_id = r.p
 """
 
 
+INVENTORY_POLICY_CALENDAR_DAYS_SQL = f"""
+WITH daily AS ({DAILY_DEMAND_SQL}),
+stats AS (
+  SELECT product_id, CAST(SUM(total_quantity) AS DOUBLE) AS t,
+         SUM(CAST(total_quantity AS DOUBLE) * CAST(total_quantity AS DOUBLE)) AS t2,
+         CAST(date_diff('day', MIN(demand_date), MAX(demand_date)) + 1 AS DOUBLE) AS n
+  FROM daily GROUP BY product_id
+), calc AS (
+  SELECT s.product_id, t / n AS d, 365 * (t / n) AS annual, l.unit_cost,
+         CASE WHEN n > 1 THEN SQRT(GREATEST((t2 - n * (t / n) * (t / n)) / (n - 1), 0.0)) ELSE 0.0 END AS s
+  FROM stats s JOIN ({_NEWEST_READING}) l ON s.product_id = l.product_id
+  WHERE l.unit_cost IS NOT NULL
+), figures AS (
+  SELECT *, annual > 0 AND CAST(unit_cost AS DOUBLE) > 0 AS valid,
+         SQRT(2 * 50.0 * annual / (0.20 * CAST(unit_cost AS DOUBLE))) AS eoq,
+         1.6448536269514722 * (s * SQRT(7.0)) AS safety
+  FROM calc
+)
+SELECT product_id,
+       CAST(CAST(annual AS VARCHAR) AS DECIMAL(18,2)) AS annual_demand,
+       CAST(CAST(d AS VARCHAR) AS DECIMAL(18,2)) AS avg_daily_demand,
+       unit_cost,
+       CAST(CAST(CASE WHEN valid THEN eoq ELSE 0.0 END AS VARCHAR) AS DECIMAL(18,2)) AS eoq,
+       CAST(CAST(CASE WHEN valid THEN 7 * d + safety ELSE 0.0 END AS VARCHAR) AS DECIMAL(18,2)) AS reorder_point,
+       CAST(CAST(CASE WHEN valid THEN safety ELSE 0.0 END AS VARCHAR) AS DECIMAL(18,2)) AS safety_stock
+FROM figures
+"""
+
+
 def run_inventory_policy(
     spark: SparkSession,
     demand: DataFrame,
@@ -144,6 +173,13 @@ def inventory_policy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def inventory_policy_calendar_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy with idle days between a product's first and last sale counted as zero."""
+    return policy.inventory_policy(
+        read_named(spark, folder, "demand_data"), read_named(spark, folder, "inventory_data"), count_idle_days=True
+    )
+
+
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Daily total demand per product and calendar date."""
     return policy.daily_demand(read_named(spark, folder, "demand_data"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 from datetime import datetime
 from decimal import Decimal
+from statistics import NormalDist, stdev
 
 import pytest
 
@@ -171,3 +173,18 @@ def test_approximate_count_within_bound(spark):
     got = kpis.approx_products_tracked(keys).collect()[0][0]
     assert abs(got - 50000) / 50000 < 0.05
     assert got == kpis.approx_products_tracked(keys).collect()[0][0]
+
+
+def test_calendar_day_policy_counts_idle_days(demand, inventory):
+    rows = {r.product_id: r for r in policy.inventory_policy(demand, inventory, count_idle_days=True).collect()}
+    a = rows["A"]
+    days = [10, 20, 0, 0, 30]
+    safety = NormalDist().inv_cdf(0.95) * stdev(days) * math.sqrt(7)
+    assert (a.avg_daily_demand, a.annual_demand) == (Decimal("12.00"), Decimal("4380.00"))
+    assert a.safety_stock == Decimal(str(round(safety, 2)))
+    assert rows["B"].safety_stock == Decimal("0.00")
+
+
+def test_stockout_risk_by_location(inventory):
+    got = {r.location: (r.products_tracked, r.products_at_risk) for r in kpis.stockout_risk_by_location(inventory).collect()}
+    assert got == {"WH001": (1, 0), "WH002": (2, 1), "WH003": (2, 1)}
