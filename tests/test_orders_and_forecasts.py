@@ -77,6 +77,16 @@ def test_load_keeps_first_sighting_and_reruns_add_nothing(spark, scratch):
     assert read_table(spark, target, schemas.ORDERS).count() == 5
 
 
+def test_staged_text_is_kept_exactly(spark, scratch):
+    # made-up keys with padding, quotes, commas and a line break
+    odd_keys = [" P1 ", "P2\t", 'P"3', "P,4", "P5\nx", "", None]
+    batch = extracts(
+        spark, [(1, "a.json", datetime(2024, 5, 1, 11), [order(i, product=k) for i, k in enumerate(odd_keys)])]
+    )
+    staged = order_jobs.stage_orders(spark, batch, AS_OF, os.path.join(scratch, "stage"))
+    assert sorted((r.id, r.product_id) for r in staged.collect()) == list(enumerate(odd_keys))
+
+
 def test_load_creates_missing_table(spark, scratch):
     batch = extracts(spark, [(1, "a.json", datetime(2024, 5, 1, 11), [order(7)])])
     target = os.path.join(scratch, "new_orders_table")
