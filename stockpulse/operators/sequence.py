@@ -42,12 +42,29 @@ class Frame:
         return self.end - self.start + 1
 
 
+# Rows per range partition and per window block when the caller does not fix a count:
+# large enough to amortise task overhead, small enough for one task to sort in memory.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def partition_count(df: DataFrame, partitions: int | None = None) -> int:
+    """Range partitions for ``df``: the given count, else enough for about
+    ``ROWS_PER_PARTITION`` rows each and never fewer than the shuffle partitions.
+
+    The row count is one pass over the columns the count needs; over a Parquet scan
+    without filters it comes from file metadata.
+    """
+    if partitions:
+        return partitions
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-df.count() // ROWS_PER_PARTITION))
+
+
 def _positions(
-    df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, partitions: int | None
+    df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, n: int
 ) -> tuple[DataFrame, int]:
     """``df`` with ``_pos``, its 0-based position in the order ``(keys, ts, tiebreak)``."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys] + oldest_first(ts, tiebreak)
     # Materialise once as a table in the shared folder: positions must come from one fixed
     # partitioning, and the lineage is cut so a lost executor never re-samples the range
@@ -109,9 +126,9 @@ def over_sequence(
         for k in keys:
             df = df.where(F.col(k).isNotNull())
     halo = max([*lags, *[-f.start for f in frames], 1])
-    positioned, total = _positions(df, keys, ts, tiebreak, partitions)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_rows = max(halo * 8, -(-total // max(n, 1)))
+    n = partition_count(df, partitions)
+    positioned, total = _positions(df, keys, ts, tiebreak, n)
+    block_rows = max(halo * 8, -(-total // n))
     blocked = _blocks(positioned, block_rows, halo)
     w = Window.partitionBy("_block").orderBy("_pos")
 
