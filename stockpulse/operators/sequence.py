@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import oldest_first
-from stockpulse.workspace import new_run_folder
+from stockpulse.workspace import shared_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -66,18 +66,17 @@ def _positions(
     """``df`` with ``_pos``, its 0-based position in the order ``(keys, ts, tiebreak)``."""
     spark = df.sparkSession
     order = [F.col(k).asc_nulls_first() for k in keys] + oldest_first(ts, tiebreak)
-    # Materialise once as a table in the shared folder: positions must come from one fixed
-    # partitioning, and the lineage is cut so a lost executor never re-samples the range
-    # boundaries. The row number is stored, so how the table is read back does not matter.
-    staged = new_run_folder(spark, "sequence")
-    (
+    shared_root(spark)
+    ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_row", _ROW_BITS))
-        .write.parquet(staged)
+        # Materialise once in the shared checkpoint folder: positions must come from one
+        # fixed partitioning, and the lineage is cut so a lost executor never re-samples
+        # the range boundaries. The row number is stored with each row.
+        .checkpoint(eager=True)
     )
-    ranged = spark.read.parquet(staged)
     counts = sorted(
         (r["_part"], r["_rows"])
         for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect()
