@@ -95,7 +95,7 @@ def _positions(
 
 def _blocks(positioned: DataFrame, block_rows: int, halo: int) -> DataFrame:
     """Assign each row to its block, plus a copy in the next block if it is in the tail."""
-    own = F.floor(F.col("_pos") / F.lit(block_rows)).cast("long")
+    own = F.expr(f"_pos div {int(block_rows)}")
     tail = (F.col("_pos") % F.lit(block_rows)) >= F.lit(block_rows - halo)
     members = F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
     return positioned.select("*", F.explode(members).alias("_block")).withColumn(
