@@ -24,6 +24,71 @@ def current_stock_rows(inventory: DataFrame, keys: tuple[str, ...] = ("product_i
     return latest_per_key(inventory, keys)
 
 
+def product_stock_summary(inventory: DataFrame) -> DataFrame:
+    """One row per product (a NULL key is its own row): the newest reading's quantity,
+    reorder point and cost, the readings below their reorder point, and the readings seen.
+
+    The newest reading is the struct maximum of (timestamp, id, ...), a NULL timestamp being
+    the smallest; partial aggregation before the shuffle keeps a hot product to one row per
+    task. Batch figures and the streaming tables both build on this.
+    """
+    newest = F.max(F.struct("timestamp", "id", "quantity", "reorder_point", "unit_cost")).alias("newest")
+    return inventory.groupBy("product_id").agg(
+        newest,
+        F.count_if(F.col("quantity") < F.col("reorder_point")).cast("long").alias("stockout_readings"),
+        F.count(F.lit(1)).alias("readings"),
+    ).select(
+        "product_id",
+        F.col("newest.quantity").alias("quantity"),
+        F.col("newest.reorder_point").alias("reorder_point"),
+        F.col("newest.unit_cost").alias("unit_cost"),
+        "stockout_readings",
+        "readings",
+    )
+
+
+def demand_totals(demand: DataFrame) -> DataFrame:
+    """Sum and count of demand quantities, and the number of demand rows."""
+    return demand.agg(
+        F.sum("demand_quantity").cast("long").alias("quantity_sum"),
+        F.count("demand_quantity").alias("quantity_count"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+
+
+def overview_from_summaries(
+    product_stock: DataFrame, totals: DataFrame, latest_only_risk: bool = False
+) -> DataFrame:
+    """The four headline figures from ``product_stock_summary`` and ``demand_totals``; no
+    row while either side has no rows."""
+    newest_below = F.col("product_id").isNotNull() & (F.col("quantity") < F.col("reorder_point"))
+    risk = F.count_if(newest_below) if latest_only_risk else F.sum("stockout_readings")
+    stock = product_stock.agg(
+        F.count("product_id").alias("products_tracked"),
+        F.coalesce(F.sum(F.when(F.col("product_id").isNotNull(), F.col("quantity"))), F.lit(0))
+        .cast("long")
+        .alias("total_current_inventory"),
+        F.coalesce(risk, F.lit(0)).cast("long").alias("stockout_risk"),
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+    )
+    demand = totals.select(
+        (F.col("quantity_sum").cast("double") / F.col("quantity_count")).alias("avg_transaction_demand"),
+        "transactions",
+    )
+    return (
+        stock.select(
+            "products_tracked",
+            demand.select(F.max("avg_transaction_demand")).scalar().alias("avg_transaction_demand"),
+            "total_current_inventory",
+            "stockout_risk",
+            "readings",
+            F.coalesce(demand.select(F.max("transactions")).scalar(), F.lit(0)).alias("transactions"),
+        )
+        .where((F.col("readings") > 0) & (F.col("transactions") > 0))
+        .drop("readings", "transactions")
+    )
+
+
 def overview_kpis(
     demand: DataFrame,
     inventory: DataFrame,
@@ -34,35 +99,13 @@ def overview_kpis(
     stock-out risk; no row if either input (after the ``recent`` cut) is empty.
 
     Stock-out risk counts readings below their reorder point, outdated ones included, unless
-    ``latest_only_risk`` judges each product on its newest reading only.
+    ``latest_only_risk`` judges each product on its newest reading only. Inventory is read
+    once: every figure comes from one per-product aggregate.
     """
-    inv = _window(inventory, recent)
-    dem = _window(demand, recent)
-    newest = current_stock_rows(inv)
-    below = F.count_if(F.col("quantity") < F.col("reorder_point"))
-    demand_stats = dem.agg(
-        F.avg(F.col("demand_quantity").cast("double")).alias("avg_transaction_demand"),
-        F.count(F.lit(1)).alias("demand_rows"),
-    )
-    current = newest.agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total"),
-        below.alias("risk"),
-    )
-    inventory_stats = inv.agg(
-        F.count_distinct("product_id").alias("products_tracked"),
-        F.count(F.lit(1)).alias("inventory_rows"),
-        below.alias("risk"),
-    )
-    risk = current.select("risk").scalar() if latest_only_risk else F.col("risk")
-    return inventory_stats.select(
-        F.col("products_tracked").cast("long").alias("products_tracked"),
-        demand_stats.select("avg_transaction_demand").scalar().alias("avg_transaction_demand"),
-        current.select("total").scalar().alias("total_current_inventory"),
-        risk.cast("long").alias("stockout_risk"),
-        F.col("inventory_rows"),
-        demand_stats.select("demand_rows").scalar().alias("demand_rows"),
-    ).where((F.col("inventory_rows") > 0) & (F.col("demand_rows") > 0)).drop(
-        "inventory_rows", "demand_rows"
+    return overview_from_summaries(
+        product_stock_summary(_window(inventory, recent)),
+        demand_totals(_window(demand, recent)),
+        latest_only_risk,
     )
 
 

@@ -94,6 +94,11 @@ def test_overview_worked_example(demand, inventory):
     assert row.stockout_risk == 3
 
 
+def test_overview_risk_on_newest_readings(demand, inventory):
+    row = kpis.overview_kpis(demand, inventory, recent=None, latest_only_risk=True).collect()[0]
+    assert (row.products_tracked, row.total_current_inventory, row.stockout_risk) == (4, 655, 1)
+
+
 def test_breakdowns_worked_example(demand, inventory):
     regions = {r.region: r.total_demand for r in kpis.demand_by_region(demand, None).collect()}
     assert regions == {"East": 37, "North": 24, "South": 11, "West": 18}
