@@ -16,16 +16,21 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh private one only if unset."""
-    root = spark.conf.get(_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_SETTING, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="stockpulse-")
-        spark.conf.set(_SETTING, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The session's shared checkpoint folder; a fresh private one only if none is set.
+
+    The folder comes from ``spark.checkpoint.dir`` or from an earlier
+    ``SparkContext.setCheckpointDir``. Without either (a local session), a temporary folder
+    is registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_SETTING, None) or sc.getConf().get(_SETTING, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

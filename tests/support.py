@@ -29,9 +29,9 @@ def make_session() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    conf = session.sparkContext.getConf()
-    if not (session.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockpulse-test-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-test-"))
     return session
 
 
