@@ -43,8 +43,9 @@ class Frame:
 
 
 # Rows per range partition and per window block when the caller does not fix a count:
-# large enough to amortise task overhead, small enough for one task to sort in memory.
-ROWS_PER_PARTITION = 2_000_000
+# large enough to amortise task overhead and keep the offsets table small, small enough
+# for one task to sort with modest spill.
+ROWS_PER_PARTITION = 8_000_000
 
 
 def partition_count(df: DataFrame, partitions: int | None = None) -> int:
@@ -64,9 +65,8 @@ def _positions(
     df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, n: int
 ) -> tuple[DataFrame, int]:
     """``df`` with ``_pos``, its 0-based position in the order ``(keys, ts, tiebreak)``."""
-    spark = df.sparkSession
     order = [F.col(k).asc_nulls_first() for k in keys] + oldest_first(ts, tiebreak)
-    shared_root(spark)
+    shared_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -77,20 +77,22 @@ def _positions(
         # the range boundaries. The row number is stored with each row.
         .checkpoint(eager=True)
     )
-    counts = sorted(
-        (r["_part"], r["_rows"])
-        for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect()
+    # One row per range partition: its row count and the rows in all earlier partitions.
+    # The running total runs over this small table alone, and the table is broadcast; both
+    # are bounded by the partition count ``n``, not by the data.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_part", "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+        .checkpoint(eager=True)
     )
-    offsets, start = [], 0
-    for part, rows in counts:
-        offsets.append((part, start))
-        start += rows
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_part long, _start long")
-    positioned = ranged.join(F.broadcast(offset_table), "_part").select(
+    total = offsets.agg(F.max(F.col("_start") + F.col("_rows"))).first()[0] or 0
+    positioned = ranged.join(F.broadcast(offsets.select("_part", "_start")), "_part").select(
         *[F.col(c) for c in df.columns],
         (F.col("_start") + F.col("_row").bitwiseAND(F.lit(_ROW_MASK))).alias("_pos"),
     )
-    return positioned, start
+    return positioned, total
 
 
 def _blocks(positioned: DataFrame, block_rows: int, halo: int) -> DataFrame:
