@@ -16,6 +16,7 @@ DATE_OR_DATETIME_PATTERN = (
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -32,6 +33,7 @@ def parse_timestamp(text: Column | str, allow_date_only: bool = False) -> Column
 
 
 def hour_of_day(ts: Column | str) -> Column:
+    """Hour of the day, 0 to 23."""
     return F.hour(col(ts))
 
 
@@ -41,14 +43,17 @@ def day_of_week(ts: Column | str) -> Column:
 
 
 def month_of_year(ts: Column | str) -> Column:
+    """Month, 1 to 12."""
     return F.month(col(ts))
 
 
 def quarter_of_year(ts: Column | str) -> Column:
+    """Quarter, 1 to 4."""
     return F.quarter(col(ts))
 
 
 def event_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp."""
     return F.to_date(col(ts))
 
 

@@ -36,6 +36,7 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table can be read at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
