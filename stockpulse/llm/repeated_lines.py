@@ -22,14 +22,14 @@ MIN_EDITED_CHARS = 20  # in shorter lines one character can make all the differe
 SEGMENT_CHARS = 1024
 
 
-def _segments(line: Column) -> Column:
-    """How ``line`` can meet a line one edit apart: one struct per shared length and segment.
+def _segments() -> Column:
+    """How the column ``line`` of ``n`` characters can meet a line one edit apart: one struct per shared length and segment.
 
     A pair shares the length of its shorter line, so a line takes part with its own length and
     with one less. ``key`` hashes all but the segment, ``middle`` is the segment itself, and
     ``longer`` says that the line has one character more than the shared length.
     """
-    n = F.length(line)
+    line, n = F.col("line"), F.col("n")
 
     def cut(longer: int) -> Column:
         shared = n - F.lit(longer)
@@ -68,7 +68,7 @@ def _variants() -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
-    return documents.select("doc_id", lines).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    return documents.select("doc_id", lines).where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("n", F.length("line"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -78,34 +78,43 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Rows that share an id are taken for the same place, so they don't make each other go.
     """
     place = F.struct("doc_id", "line_no")
-    keys = F.when(F.length("line") >= MIN_EDITED_CHARS, F.transform(_segments(F.col("line")), lambda s: s["key"]))
+    keys = F.when(F.col("n") >= MIN_EDITED_CHARS, F.transform(_segments(), lambda s: s["key"]))
     lines = stored(_lines(documents).select(
         place.alias("place"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), keys.alias("keys")), "line-keys")
-    first = stored(lines.groupBy("h", "h2").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")), "first-lines")
-    again = first.where("first < last").select("h", "h2", "first")
+    again = lines.groupBy("h", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    # Written first, so that the join may split the places of a very common line among tasks.
+    again = stored(again.drop("last"), "repeated-lines")
     equal = lines.select("place", "h", "h2").join(again, ["h", "h2"]).where("place > first").select("place.*")
+    return equal.union(_edited_lines(documents, lines)).distinct()
 
-    met = first.where("keys is not null").select("first", "h", F.explode("keys").alias("key"))
-    shared = met.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a != b").select("key")
-    wanted = met.join(shared, "key").groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")).agg(F.collect_set("key").alias("keys"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "keys")).alias("wanted"))
+
+def _edited_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Places of lines that stand earlier with one character inserted, left out or replaced.
+
+    The tables in between are written, so that Spark knows their size: texts are shuffled to
+    the few lines that may have a neighbour only when these are too many to broadcast.
+    """
+    met = lines.select("h", "place", F.explode("keys").alias("key"))
+    shared = stored(met.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a != b").select("key"), "shared-segments")
+    wanted = met.join(shared, "key").groupBy("h").agg(F.min("place").alias("place")).select("place.*").distinct()
+    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")), "wanted-lines")
     texts = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
-    chosen = texts.select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line_no"].alias("line_no"), w["keys"].alias("keys"), F.get(F.col("lines"), w["line_no"]).alias("line")))).alias("w"))
-    segments = chosen.select(F.struct("doc_id", "w.line_no").alias("place"), F.col("w.keys").alias("keys"), F.explode(_segments(F.col("w.line"))).alias("segment"))
-    variants = stored(segments.where(F.array_contains("keys", F.col("segment.key"))).select(
-        "place", F.col("segment.middle").alias("middle"), F.col("segment.longer").alias("longer"), F.explode(_variants()).alias("v")
-    ).select("place", "middle", "longer", "v.variant", "v.rival"), "line-variants")
+    chosen = stored(texts.select("doc_id", F.explode(F.transform("wanted", lambda i: F.struct(
+        i.alias("line_no"), F.get(F.col("lines"), i).alias("line")))).alias("w")).select(
+        F.struct("doc_id", "w.line_no").alias("place"), "w.line", F.length("w.line").alias("n")), "chosen-lines")
+    segments = chosen.select("place", F.explode(_segments()).alias("segment")).join(shared, F.col("segment.key") == F.col("key"))
+    variants = stored(segments.select("place", F.col("segment.longer").alias("longer"), F.explode(_variants()).alias("v")).select(
+        "place", "longer", "v.variant", "v.rival"), "line-variants")
 
     def earliest(longer: bool) -> Column:
-        return F.min(F.when(F.col("longer") == longer, F.struct("place", "middle")))
+        return F.min(F.when(F.col("longer") == longer, F.col("place")))
 
     rivals = variants.groupBy("variant").agg(F.count("*").alias("n"), earliest(False).alias("shorter"), earliest(True).alias("longer_one")).where("n > 1").drop("n")
     rival = F.when(F.col("rival") == 0, F.col("shorter")).otherwise(F.col("longer_one"))
-    compared = variants.join(rivals, "variant").select("place", "middle", rival.alias("rival")).where("rival.place < place")
-    edited = compared.where(F.levenshtein("middle", "rival.middle", 1) >= 0).select("place.*")
-    return equal.union(edited).distinct()
+    pairs = variants.join(rivals, "variant").select("place", rival.alias("earlier")).where("earlier < place").distinct()
+    texts = chosen.select("place", "line")
+    both = pairs.join(texts, "place").join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier")
+    return both.where(F.levenshtein("line", "other", 1) >= 0).select("place.*")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
