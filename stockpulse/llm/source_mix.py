@@ -81,7 +81,8 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     """How far each source's documents are taken: one row per source.
 
     ``sized`` holds ``doc_id``, ``source`` and ``size``; ``targets`` comes from
-    ``source_targets``. Documents up to place ``last`` are taken once more than the certain
+    ``source_targets``. What is found out per source is written, so that Spark knows that it is
+    small and leaves the documents where they are. Documents up to place ``last`` are taken once more than the certain
     copies, and so is the document ``filler``, the one whose size comes nearest to the gap
     that is left. Equal ids of equal size are taken together.
     """
@@ -90,19 +91,19 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     def per_source(df: DataFrame, *columns: Column) -> DataFrame:
         return df.groupBy(F.col("source").alias("_source")).agg(*columns)
 
-    figures = targets.withColumnRenamed("source", "_source")
+    figures = stored(targets.withColumnRenamed("source", "_source"), "source-targets")
     rest = F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0))
     ranked = _ranked(sized.join(figures, by, "left").drop("_source"), seed).withColumn("_rest", rest)
     ranges = ranked.groupBy("source", "_range").agg(F.sum("size").alias("_size"), F.first("_rest").alias("_rest"))
     ranges = ranges.withColumn("_before", F.sum("_size").over(Window.partitionBy("source").orderBy("_range")) - F.col("_size"))
-    border = per_source(ranges.where("_before <= _rest"), F.max(F.struct("_range", "_before")).alias("_border"))
+    border = stored(per_source(ranges.where("_before <= _rest"), F.max(F.struct("_range", "_before")).alias("_border")), "source-borders")
     at_border = ranked.join(border, by).drop("_source").where("_range = _border._range")
     taken = F.col("_border._before") + F.sum("size").over(Window.partitionBy("source").orderBy("_place"))
-    reached = per_source(
+    reached = stored(per_source(
         at_border.withColumn("_taken", taken),
         F.max(F.when(F.col("_taken") <= F.col("_rest"), F.col("_place"))).alias("last"),
         F.max("_border._range").alias("_last_range"),
-        (F.first("_rest") - F.greatest(F.max("_border._before"), F.coalesce(F.max(F.when(F.col("_taken") <= F.col("_rest"), F.col("_taken"))), F.lit(0)))).alias("_gap"))
+        (F.first("_rest") - F.greatest(F.max("_border._before"), F.coalesce(F.max(F.when(F.col("_taken") <= F.col("_rest"), F.col("_taken"))), F.lit(0)))).alias("_gap")), "source-ends")
     later = ranked.join(reached, by).drop("_source").where(~_within()).where("size > 0 and abs(_gap - size) < _gap")
     filler = per_source(later, F.min(F.struct(F.abs(F.col("_gap") - F.col("size")), F.col("_place"))).getField("_place").alias("filler"))
     same = F.col("_source").eqNullSafe(F.col("_of"))
@@ -145,5 +146,5 @@ def mix_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     sized = stored(read(spark, folder, "documents").select("doc_id", "source", text_size(F.col("text")).alias("size")), "text-sizes")
-    mixed = with_copies(sized, sampling_plan(sized, source_targets(sized)))
+    mixed = with_copies(sized, stored(sampling_plan(sized, source_targets(sized)), "sampling-plan"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
