@@ -182,20 +182,11 @@ def stockout_risk_latest(inventory: DataFrame) -> DataFrame:
     )
 
 
-def approx_products_tracked(
-    inventory: DataFrame, relative_error: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct non-NULL products with a HyperLogLog++ sketch, exact for small counts.
+def approx_products_tracked(inventory: DataFrame) -> DataFrame:
+    """Distinct non-NULL products by a theta sketch, in one pass.
 
-    The sketch is deterministic, so the same input always gives the same answer. When its
-    estimate could be ``exact_below`` or less, the exact count is taken instead; with few
-    distinct keys that exact count is cheap, as partial aggregation shrinks every task to
-    at most that many keys before the shuffle.
+    The sketch holds 16,384 keys: counts up to that are exact, larger ones are off by about one
+    percent, and the same rows give the same answer however they are partitioned.
     """
-    keys = inventory.select("product_id").where(F.col("product_id").isNotNull())
-    estimate = keys.agg(F.approx_count_distinct("product_id", relative_error).alias("n")).first()[0]
-    if estimate <= exact_below * (1 + 6 * relative_error):
-        return keys.agg(F.count_distinct("product_id").cast("long").alias("products_tracked"))
-    return keys.agg(
-        F.approx_count_distinct("product_id", relative_error).cast("long").alias("products_tracked")
-    )
+    sketch = F.theta_sketch_agg("product_id", 14)
+    return inventory.agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias("products_tracked"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import event_date, to_stored_decimal
 from stockpulse.operators.selection import complete_rows, latest_per_key
+from stockpulse.workspace import shared_root
 
 
 @dataclass(frozen=True)
@@ -136,13 +137,14 @@ def latest_costs(inventory: DataFrame) -> DataFrame:
 def with_latest_cost(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     """Complete demand rows valued at their product's latest known unit cost.
 
-    Products without inventory, or whose newest reading has a NULL cost, drop out. Adaptive
-    execution picks the join strategy from the measured size of the per-product side and
-    splits a hot product's partition if one key dominates the demand rows.
+    Products without inventory, or whose newest reading has a NULL cost, drop out. The costs
+    are checkpointed first: adaptive execution then sees their size, and may split the rows of
+    a hot product, which it can't while the costs still come out of a window.
     """
+    shared_root(demand.sparkSession)
     costs = latest_costs(inventory).where(F.col("unit_cost").isNotNull()).select(
         "product_id", "unit_cost"
-    )
+    ).checkpoint()
     return complete_rows(demand).join(costs, "product_id", "inner").select(
         *[F.col(c) for c in demand.columns], "unit_cost"
     )

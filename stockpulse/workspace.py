@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` or from an earlier
     ``SparkContext.setCheckpointDir``. Without either (a local session), a temporary folder
-    is registered as the checkpoint folder.
+    is registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or sc.getConf().get(_SETTING, None)
@@ -29,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_SETTING} to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
     return sc.getCheckpointDir().rstrip("/")
 

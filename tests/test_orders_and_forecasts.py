@@ -79,7 +79,7 @@ def test_load_keeps_first_sighting_and_reruns_add_nothing(spark, scratch):
 
 def test_staged_text_is_kept_exactly(spark, scratch):
     # made-up keys with padding, quotes, commas and a line break
-    odd_keys = [" P1 ", "P2\t", 'P"3', "P,4", "P5\nx", "", None]
+    odd_keys = ["\\N", "\\\\N", " P1 ", "P2\t", 'P"3', "P,4", "P5\nx", "", None]
     batch = extracts(
         spark, [(1, "a.json", datetime(2024, 5, 1, 11), [order(i, product=k) for i, k in enumerate(odd_keys)])]
     )
