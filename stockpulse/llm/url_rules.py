@@ -36,12 +36,17 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _expressions(host: str, path: str) -> Column:
-    """Host suffix plus path prefix, for every suffix at a dot and every prefix at a slash."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    suffixes = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    prefixes = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1),
-                           lambda _, i: F.concat(F.array_join(F.slice(parts, F.lit(1), i + 1), "/"), F.lit("/")))
+def _expressions(host: str, path: str, labels: int, slashes: int) -> Column:
+    """Host suffix plus path prefix, for every suffix at a dot and every prefix at a slash.
+
+    Only suffixes of at most ``labels`` labels and prefixes of at most ``slashes`` slashes are
+    built, since no rule is longer; a path of thousands of parts then costs no more than others.
+    """
+    names, parts = F.split(host, r"\."), F.split(path, "/")
+    ends = F.slice(names, F.greatest(F.size(names) - labels, F.lit(0)) + 1, F.lit(labels))
+    suffixes = F.transform(ends, lambda _, i: F.array_join(F.slice(ends, i + 1, F.size(ends)), "."))
+    starts = F.slice(parts, F.lit(1), F.least(F.size(parts) - 1, F.lit(slashes)))
+    prefixes = F.transform(starts, lambda _, i: F.concat(F.array_join(F.slice(starts, F.lit(1), i + 1), "/"), F.lit("/")))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
 
 
@@ -63,9 +68,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     NULL rule and the ``default`` verdict; so has a NULL URL or one without ``://``, whose
     host and path are empty. Repeated rows each keep their own result.
     """
+    longest = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    labels, slashes = longest[0] or 0, longest[1] or 0
     urls = pages.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias(id_col),
                         host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    expanded = urls.select("*", F.explode_outer(F.array_distinct(_expressions("host", "path"))).alias("_expression"))
+    expanded = urls.select("*", F.explode_outer(F.array_distinct(_expressions("host", "path", labels, slashes))).alias("_expression"))
     hashed = expanded.withColumn("_sha", F.sha2("_expression", 256)).drop("_expression")
     found = hashed.join(rule_index(rules), F.substring("_sha", 1, PREFIX_DIGITS) == F.col("_prefix"), "left")
     fits = (F.col("_sha") == F.col("_digest")) & F.startswith(F.col("path"), F.col("_rule_path"))
