@@ -23,9 +23,14 @@ ROLLING = Frame("rolling_7", -6, 0)
 PRIOR = Frame("prior_7", -7, -1)
 
 
+def _series(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns a series of quantities needs; ordering writes rows out, so others stay behind."""
+    return demand.select("id", "timestamp", *keys, "demand_quantity")
+
+
 def demand_lags(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Quantity 1, 7 and 30 transactions earlier, over one global series or per key."""
-    seq = over_sequence(demand, "demand_quantity", keys, DEMAND_LAGS, ())
+    seq = over_sequence(_series(demand, keys), "demand_quantity", keys, DEMAND_LAGS, ())
     return seq.select(
         "id",
         *keys,
@@ -43,7 +48,7 @@ def rolling_demand_stats(
     """
     frame = ROLLING if include_current else PRIOR
     prefix = "rolling" if include_current else "prior"
-    seq = over_sequence(demand, "demand_quantity", keys, (), (frame,))
+    seq = over_sequence(_series(demand, keys), "demand_quantity", keys, (), (frame,))
     return seq.select(
         "id",
         *keys,
@@ -52,14 +57,16 @@ def rolling_demand_stats(
     )
 
 
-def demand_features(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def demand_features(demand: DataFrame, keys: Sequence[str] = (), include_current: bool = True) -> DataFrame:
     """Calendar fields, lags, rolling statistics, price and promotion impact per row.
 
     The windows run first, over every row (so rows dropped later still hold their
     positions); only then is every row with a NULL in any output column dropped. On input
-    without NULLs a series of n rows keeps max(n - 30, 0).
+    without NULLs a series of n rows keeps max(n - 30, 0). The rolling statistics contain the
+    row's own quantity, the label, unless ``include_current`` is false.
     """
-    seq = over_sequence(demand, "demand_quantity", keys, DEMAND_LAGS, (ROLLING,))
+    frame = ROLLING if include_current else PRIOR
+    seq = over_sequence(demand, "demand_quantity", keys, DEMAND_LAGS, (frame,))
     features = seq.select(
         "id",
         "timestamp",
@@ -72,8 +79,8 @@ def demand_features(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         month_of_year("timestamp").alias("month"),
         quarter_of_year("timestamp").alias("quarter"),
         *[F.col(f"lag_{k}").cast("double").alias(f"demand_lag_{k}") for k in DEMAND_LAGS],
-        F.col("rolling_7_mean").alias("demand_rolling_mean_7"),
-        F.col("rolling_7_std").alias("demand_rolling_std_7"),
+        F.col(f"{frame.name}_mean").alias("demand_rolling_mean_7"),
+        F.col(f"{frame.name}_std").alias("demand_rolling_std_7"),
         F.col("price").cast("double").alias("price"),
         promotion_impact("promotion_active", "price").alias("promotion_impact"),
     )

@@ -78,25 +78,29 @@ def calendar_day_statistics(daily: DataFrame) -> DataFrame:
     """Per product, the daily statistics over every calendar day from its first to its last
     sale, days without sales counting as zero demand.
 
-    ``active_days`` is that span of days. The deviation comes from the sums of totals and
-    of their squares (zero days add nothing to either), so no missing day is ever made up
-    as a row.
+    ``active_days`` is that span of days. The deviation joins the spread within the days with
+    sales to their distance from the days without, so no missing day is ever made up as a
+    row, and large steady totals lose no precision.
     """
     x = F.col("total_quantity").cast("double")
     stats = daily.groupBy("product_id").agg(
         F.sum("total_quantity").cast("long").alias("total_quantity"),
         (F.date_diff(F.max("demand_date"), F.min("demand_date")) + 1).cast("long").alias("active_days"),
-        F.sum(x * x).alias("_squares"),
+        F.count(F.lit(1)).cast("double").alias("_sold"),
+        F.avg(x).alias("_sold_mean"),
+        F.var_pop(x).alias("_sold_variance"),
     )
     n = F.col("active_days").cast("double")
     mean = F.col("total_quantity").cast("double") / n
-    variance = (F.col("_squares") - n * mean * mean) / (n - 1)
+    sold = F.col("_sold")
+    distance = F.col("_sold_mean") * F.col("_sold_mean") * (n - sold) / n
+    variance = sold * (F.col("_sold_variance") + distance) / (n - 1)
     return stats.select(
         "product_id",
         "total_quantity",
         "active_days",
         mean.alias("mean_daily_demand"),
-        F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("daily_std"),
+        F.when(n > 1, F.sqrt(variance)).otherwise(F.lit(0.0)).alias("daily_std"),
     )
 
 
