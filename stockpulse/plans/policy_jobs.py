@@ -7,13 +7,14 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame over whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse import schemas
 from stockpulse.operators import policy
 from stockpulse.operators.policy import DEFAULT_POLICY, PolicyParameters
 from stockpulse.operators.selection import has_rows
-from stockpulse.sources.tables import read_named, read_table, replace_table
-from stockpulse.workspace import new_run_folder
+from stockpulse.sources.tables import ensure_table, read_named, read_table, replace_table
+from stockpulse.workspace import new_run_folder, shared_root
 
 # The policy over the stored tables in plain SQL, used to cross-check the DataFrame plan.
 INVENTORY_POLICY_SQL = """
@@ -165,6 +166,41 @@ def run_inventory_policy(
     return read_table(spark, target, schemas.INVENTORY_POLICY)
 
 
+def _order_figures(stored_policy: DataFrame, prefix: str) -> DataFrame:
+    return stored_policy.select("product_id", *[F.col(c).alias(f"{prefix}_{c}") for c in ("eoq", "reorder_point")])
+
+
+def update_inventory_policy(
+    spark: SparkSession,
+    demand: DataFrame,
+    inventory: DataFrame,
+    target: str,
+    params: PolicyParameters = DEFAULT_POLICY,
+) -> DataFrame:
+    """Replace the policy stored at ``target`` and return how each product's order quantity and
+    reorder point moved; NULL on the side that lacks the product.
+
+    The old figures are set aside before the table is replaced. If the new policy is empty, the
+    stored one stays.
+    """
+    shared_root(spark)
+    stored = ensure_table(spark, target, schemas.INVENTORY_POLICY)
+    before = _order_figures(stored, "old").checkpoint(eager=True)
+    after = _order_figures(run_inventory_policy(spark, demand, inventory, target, params), "new")
+    return before.join(after, "product_id", "full_outer").select(
+        "product_id", "old_eoq", "new_eoq", "old_reorder_point", "new_reorder_point"
+    )
+
+
+def inventory_policy_changes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Changes of the stored policy since the run ``days`` days before the newest sale."""
+    target = f"{new_run_folder(spark, 'policy-changes')}/inventory_optimization"
+    demand, inventory = read_named(spark, folder, "demand_data"), read_named(spark, folder, "inventory_data")
+    earlier = F.col("timestamp") < demand.select(F.max("timestamp")).scalar() - F.make_dt_interval(F.lit(days))
+    update_inventory_policy(spark, demand.where(earlier), inventory.where(earlier), target)
+    return update_inventory_policy(spark, demand, inventory, target)
+
+
 def inventory_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship job: store and return the policy of every product with default constants."""
     target = f"{new_run_folder(spark, 'policy')}/inventory_optimization"
