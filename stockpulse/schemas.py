@@ -147,6 +147,11 @@ TRAINING_RUN = StructType(
     ]
 )
 
+# One row per training run, kept for good: the moment it ran for, its errors and its model.
+TRAINING_HISTORY = StructType(
+    [StructField("as_of", TimestampNTZType()), *TRAINING_RUN.fields, StructField("model_path", StringType())]
+)
+
 # The model's inputs, in the order the feature vector uses them.
 FEATURE_COLUMNS = (
     "hour",
