@@ -91,6 +91,16 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).isEmpty()
 
 
+def test_bitmap_passes_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-1000, 50_000).selectExpr("id AS doc_id", "'x' AS text").union(spark.sql("SELECT NULL, 'x'"))
+    wanted = spark.range(-994, 50_000, 7).selectExpr("id AS doc_id")
+    passed = near_duplicates.likely_rows(rows, wanted)
+    assert passed.columns == rows.columns
+    assert passed.join(wanted, "doc_id").count() == wanted.count()
+    assert passed.count() < 1.05 * wanted.count()
+    assert near_duplicates.likely_rows(rows, wanted.limit(0)).isEmpty()
+
+
 def test_signatures_estimate_probability_jaccard():
     # Weights 3:1 against 1:1 on two shingles, one more on each side.
     a, b = {1: 3, 2: 1, 3: 1}, {1: 1, 2: 1, 4: 2}
