@@ -57,6 +57,14 @@ def event_date(ts: Column | str) -> Column:
     return F.to_date(col(ts))
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Days of 24 hours from one timestamp to another, fractions kept."""
+    span, days = col(end) - col(start), F.lit(0.0)
+    for unit, per_day in {"DAY": 1.0, "HOUR": 24.0, "MINUTE": 1440.0, "SECOND": 86400.0}.items():
+        days = days + F.extract(F.lit(unit), span).cast("double") / F.lit(per_day)
+    return days
+
+
 def promotion_impact(active: Column | str, price: Column | str) -> Column:
     """The price while a promotion runs, else 0; NULL when either input is NULL."""
     return col(active).cast("int") * col(price).cast("double")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.functions.columns import days_between
 from stockpulse.operators.selection import complete_rows
 from stockpulse.operators.sequence import over_sequence
 
@@ -19,15 +20,6 @@ def rising_readings(inventory: DataFrame) -> DataFrame:
     return series.where(F.col("quantity") > F.col("lag_1")).select("product_id", "timestamp")
 
 
-def _days(span: Column) -> Column:
-    """A day-time interval in days of 24 hours, fractions kept."""
-    parts = {"DAY": 1.0, "HOUR": 24.0, "MINUTE": 1440.0, "SECOND": 86400.0}
-    days = F.lit(0.0)
-    for unit, per_day in parts.items():
-        days = days + F.extract(F.lit(unit), span).cast("double") / F.lit(per_day)
-    return days
-
-
 def order_fill_lead_time(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every order with the time its product's stock next rose at any warehouse, and the days
     until then; both NULL if it never did, or if the order lacks a product or a time.
@@ -67,4 +59,4 @@ def order_fill_lead_time(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         "id", "product_id", "order_time", F.coalesce("_filled", "_next").alias("filled_at")
     )
     unknown = stamped.where(~known).withColumn("filled_at", F.lit(None).cast("timestamp_ntz"))
-    return filled.unionByName(unknown).withColumn("lead_days", _days(F.col("filled_at") - F.col("order_time")))
+    return filled.unionByName(unknown).withColumn("lead_days", days_between("order_time", "filled_at"))

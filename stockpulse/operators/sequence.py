@@ -156,3 +156,26 @@ def over_sequence(
         .where(~F.col("_copy"))
         .drop("_copy")
     )
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``<value>_before``, the sum of ``value`` over all rows earlier in ``order``.
+
+    ``order`` must leave no ties. Rows are range-partitioned; each partition adds up its own
+    rows and starts from the sum of the partitions before it, a table of one row per partition.
+    """
+    shared_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(partition_count(df, partitions), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_row", _ROW_BITS))
+        .checkpoint(eager=True)
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    starts = sums.select("_part", F.sum("_sum").over(earlier).alias("_start"))
+    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    before = F.coalesce(F.col("_start"), zero) + F.coalesce(F.sum(value).over(within), zero)
+    return ranged.join(F.broadcast(starts), "_part").select(*df.columns, before.alias(f"{value}_before"))

@@ -18,6 +18,8 @@ from support import assert_same, scale_folder
         (order_jobs.reconcile_erp_orders, order_jobs.RECONCILE_ERP_ORDERS_SQL),
         (order_jobs.order_fill_lead_time, order_jobs.ORDER_FILL_LEAD_TIME_SQL),
         (cleaning_jobs.remove_replayed_events, cleaning_jobs.REMOVE_REPLAYED_EVENTS_SQL),
+        (cleaning_jobs.unify_key_spellings, cleaning_jobs.UNIFY_KEY_SPELLINGS_SQL),
+        (cleaning_jobs.partition_event_tables, cleaning_jobs.PARTITION_EVENT_TABLES_SQL),
         (forecast_jobs.weekly_forecast_backtest, forecast_jobs.WEEKLY_FORECAST_BACKTEST_SQL),
     ],
 )
@@ -34,6 +36,29 @@ def test_cleaned_events_hold_no_more_copies(spark, scratch):
     assert again.count() == sum(read_named(spark, scratch, t).count() for t in cleaning_jobs.EVENT_TABLES)
 
 
+def test_unified_keys_need_no_more_cleaning(spark, scratch):
+    folder = scale_folder("odd")
+    cleaning_jobs.unify_event_keys(spark, folder, scratch)
+    again = cleaning_jobs.unify_event_keys(spark, scratch, f"{scratch}/again")
+    assert again.where("spelling != clean_spelling").isEmpty()
+    for name in cleaning_jobs.EVENT_TABLES:
+        before, after = read_named(spark, folder, name), read_named(spark, scratch, name)
+        kept = [c for c in before.columns if c not in cleaning_jobs.KEY_COLUMNS]
+        assert before.select(kept).exceptAll(after.select(kept)).isEmpty() and before.count() == after.count()
+
+
+def test_tables_by_date_hold_the_same_rows_and_prune(spark, scratch):
+    folder = scale_folder("odd")
+    first = cleaning_jobs.store_by_date(spark, folder, scratch).collect()
+    assert sorted(map(str, cleaning_jobs.store_by_date(spark, folder, scratch).collect())) == sorted(map(str, first))
+    for name in cleaning_jobs.EVENT_TABLES:
+        before = read_named(spark, folder, name)
+        after = read_named(spark, scratch, name).select(before.columns)
+        assert before.exceptAll(after).isEmpty() and before.count() == after.count()
+    dated = spark.read.parquet(f"{scratch}/demand_data.parquet").where("event_date >= '2024-12-01'")
+    assert "PartitionFilters: [isnotnull(event_date" in dated._jdf.queryExecution().toString()
+
+
 def test_policy_changes_compare_two_runs(spark, scratch):
     folder, target = scale_folder("sf0.001"), f"{scratch}/policy"
     demand, inventory = read_named(spark, folder, "demand_data"), read_named(spark, folder, "inventory_data")
