@@ -4,8 +4,9 @@ Each rule rejects a document when a share measured on its text (symbols, capital
 lines, ...) exceeds a cutoff. Labelled documents serve as the holdout: for every language,
 rule and cutoff, the good documents that would be rejected are counted, and a cutoff is only
 usable when an exact binomial test shows that its false-rejection rate lies below the
-allowed one. The tests are corrected for their number, and the allowed rate is divided among
-the rules, so the bound holds for all rules and languages together. Among usable cutoffs,
+allowed one. A rule's cutoffs are tested from the most lenient on until one fails, so only the
+number of rules and languages calls for a correction, and the allowed rate is divided among
+the rules: the bound holds for all rules and languages together. Among usable cutoffs,
 each rule takes the one that rejects most bad documents, a good one lost weighing as much as
 ten bad ones caught, and of equals the most lenient.
 
@@ -64,20 +65,16 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
 def _repeated_words() -> Column:
     """Words lying in a three-word window that the text holds twice or more, from ``_tri``.
 
-    Windows are sorted as plain longs: the upper bits of the window's hash, then its place.
-    Equal windows are then neighbours, which their whole hashes confirm.
+    Windows are sorted by hash, then place, so equal ones are neighbours.
     """
     n = F.size("_tri")
     place = F.lit((1 << _PLACE_BITS) - 1)
-    packed = F.sort_array(F.transform("_tri", lambda h, i: h.bitwiseAND(F.lit(-1 << _PLACE_BITS)).bitwiseOR(i.cast("long"))))
+    ordered = F.sort_array(F.transform("_tri", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("at"))))
 
     def pair(a: Column, b: Column) -> Column:
-        at, then = a.bitwiseAND(place), b.bitwiseAND(place)
-        same = F.shiftrightunsigned(a.bitwiseXOR(b), _PLACE_BITS) == 0
-        same = same & (F.col("_tri")[at.cast("int")] == F.col("_tri")[then.cast("int")])
-        return F.when(same, F.shiftleft(at, _PLACE_BITS).bitwiseOR(then)).otherwise(F.lit(-1).cast("long"))
+        return F.when(a["h"] == b["h"], F.shiftleft(a["at"], _PLACE_BITS).bitwiseOR(b["at"])).otherwise(F.lit(-1).cast("long"))
 
-    pairs = F.transform(F.array(packed), lambda s: F.array_remove(
+    pairs = F.transform(F.array(ordered), lambda s: F.array_remove(
         F.zip_with(F.slice(s, F.lit(1), n - 1), F.slice(s, F.lit(2), n - 1), pair), F.lit(-1).cast("long")))
     starts = F.transform(pairs, lambda p: F.sort_array(F.array_distinct(F.concat(
         F.transform(p, lambda x: F.shiftright(x, _PLACE_BITS)), F.transform(p, lambda x: x.bitwiseAND(place))))))
@@ -137,11 +134,13 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, strata: tuple[str, ..
                    false_rejections: float = 0.05, error: float = 0.05) -> DataFrame:
     """One row per stratum and rule with its ``cutoff``; rules without a usable one are absent.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; NULL rows are ignored). With
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; NULL rows are ignored). A document
+    counts once, however often it is labelled; one labelled both ways doesn't count. With
     probability ``1 - error``, in every stratum at most ``false_rejections`` of the good
     documents exceed any cutoff returned. The result has at most ``len(strata) + 1`` rows a rule.
     """
-    marks = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_good")).where("_good is not null")
+    marks = labels.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min("quality").alias("_good"), F.max("quality").alias("_most")).where("_good = _most").drop("_most")
     holdout = measured.where(~F.col("base_failed")).join(marks, F.col("doc_id") == F.col("_id"))
     shares = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("share")) for r in RULES]))
     exceeded = sum((F.col("m.share") > F.lit(c)).cast("int") for c in CUTOFFS)
@@ -159,9 +158,10 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, strata: tuple[str, ..
     ).select("stratum", "rule", "n", F.posexplode(F.array(*[
         F.struct(F.col(f"good_{i}").alias("good"), F.col(f"bad_{i}").alias("bad")) for i in range(len(CUTOFFS))
     ])).alias("i", "lost"))
-    tests = (len(strata) + 1) * len(RULES) * len(CUTOFFS)
-    usable = tested.where(F.col("lost.bad") > 10 * F.col("lost.good")).where(
-        binomial_cdf(F.col("lost.good"), F.col("n"), false_rejections / len(RULES)) <= error / tests)
+    tests = (len(strata) + 1) * len(RULES)
+    fails = binomial_cdf(F.col("lost.good"), F.col("n"), false_rejections / len(RULES)) > error / tests
+    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usable = tested.withColumn("_failed", F.bool_or(fails).over(lenient_first)).where(~F.col("_failed") & (F.col("lost.bad") > 10 * F.col("lost.good")))
     best = Window.partitionBy("stratum", "rule").orderBy(
         (F.col("lost.bad") - 10 * F.col("lost.good")).desc(), F.col("i").desc())
     return usable.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").select(
