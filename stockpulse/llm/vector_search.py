@@ -13,6 +13,7 @@ blocks of their own; each visit returns a query's nearest few.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,7 +109,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST) -
 
     ``vectors`` holds ``vec_id`` and ``embedding``; rows for which ``is_query`` holds are searched
     against all others. Vectors that are NULL, zero or not finite take no part, nor do those whose
-    length differs from the sample's, or rows without an id. A query has fewer than ``k``
+    length differs from the sample's commonest, or rows without an id. A query has fewer than ``k``
     rows only if there are no more candidates. Ties go to the smaller id.
     """
     spark = vectors.sparkSession
@@ -119,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST) -
     schema = "query_id long, vec_id long, score double"
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimensions = max(len(r[0]) for r in sample)
+    dimensions = Counter(len(r[0]) for r in sample).most_common(1)[0][0]
     codes = learn_codes(np.array([r[0] for r in sample if len(r[0]) == dimensions]))
     good = good.where(F.size("embedding") == dimensions)
     rows, asked = good.agg(F.count("*"), F.count_if("_query")).first()
