@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.text import read, stored
 
-MIN_EDITED_CHARS = 20  # in shorter lines one character can make all the difference
 SEGMENT_CHARS = 1024
 
 
@@ -66,26 +65,33 @@ def _variants() -> Column:
     return F.when(longer, left_out).otherwise(F.concat(left_out, F.array(variant(F.xxhash64(key, F.lit(0), middle), F.lit(1)))))
 
 
+def _row(text: Column) -> Column:
+    """Tells apart the rows that share an id."""
+    return F.xxhash64(text).alias("row")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
-    return documents.select("doc_id", lines).where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("n", F.length("line"))
+    return documents.select("doc_id", _row(F.col("text")), lines).where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("n", F.length("line"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line_no`` (from 0) of every line that an earlier one makes superfluous.
+    """``doc_id``, ``row`` and ``line_no`` (from 0) of every line that an earlier one makes superfluous.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Blank lines never count.
-    Rows that share an id are taken for the same place, so they don't make each other go.
+    Rows that share an id are told apart by ``row``, a hash of their text; equal rows are taken for
+    the same place, so they don't make each other go. Rows without an id keep all their
+    lines and count as the earliest.
     """
-    place = F.struct("doc_id", "line_no")
-    keys = F.when(F.col("n") >= MIN_EDITED_CHARS, F.transform(_segments(), lambda s: s["key"]))
+    place = F.struct("doc_id", "row", "line_no")
+    keys = F.transform(_segments(), lambda s: s["key"])
     lines = stored(_lines(documents).select(
         place.alias("place"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), keys.alias("keys")), "line-keys")
     again = lines.groupBy("h", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     # Written first, so that the join may split the places of a very common line among tasks.
     again = stored(again.drop("last"), "repeated-lines")
     equal = lines.select("place", "h", "h2").join(again, ["h", "h2"]).where("place > first").select("place.*")
-    return equal.union(_edited_lines(documents, lines)).distinct()
+    return equal.union(_edited_lines(documents, lines)).where("doc_id is not null").distinct()
 
 
 def _edited_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -97,11 +103,11 @@ def _edited_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     met = lines.select("h", "place", F.explode("keys").alias("key"))
     shared = stored(met.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a != b").select("key"), "shared-segments")
     wanted = met.join(shared, "key").groupBy("h").agg(F.min("place").alias("place")).select("place.*").distinct()
-    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")), "wanted-lines")
-    texts = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
-    chosen = stored(texts.select("doc_id", F.explode(F.transform("wanted", lambda i: F.struct(
+    wanted = stored(wanted.groupBy("doc_id", "row").agg(F.collect_list("line_no").alias("wanted")), "wanted-lines")
+    texts = documents.select("doc_id", _row(F.col("text")), F.split("text", "\n").alias("lines")).join(wanted, ["doc_id", "row"])
+    chosen = stored(texts.select("doc_id", "row", F.explode(F.transform("wanted", lambda i: F.struct(
         i.alias("line_no"), F.get(F.col("lines"), i).alias("line")))).alias("w")).select(
-        F.struct("doc_id", "w.line_no").alias("place"), "w.line", F.length("w.line").alias("n")), "chosen-lines")
+        F.struct("doc_id", "row", "w.line_no").alias("place"), "w.line", F.length("w.line").alias("n")), "chosen-lines")
     segments = chosen.select("place", F.explode(_segments()).alias("segment")).join(shared, F.col("segment.key") == F.col("key"))
     variants = stored(segments.select("place", F.col("segment.longer").alias("longer"), F.explode(_variants()).alias("v")).select(
         "place", "longer", "v.variant", "v.rival"), "line-variants")
@@ -123,11 +129,11 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     A NULL text stays NULL. A document keeps its row when every line goes; its text is then
     empty or holds blank lines only.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    rows = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_of"))
+    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set("line_no").alias("_gone"))
+    rows = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_of"), _row(F.col("text")).alias("_text_row"))
     kept = F.filter(F.split("_document.text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("_document.text")).otherwise(F.array_join(kept, "\n"))
-    joined = rows.join(gone, F.col("_of") == F.col("_id"), "left")
+    joined = rows.join(gone, (F.col("_of") == F.col("_id")) & (F.col("_text_row") == F.col("_row")), "left")
     return joined.select(F.col("_document").withField("text", text).alias("_document")).select("_document.*")
 
 
