@@ -58,16 +58,21 @@ def _uniform(columns: list[str], seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / float(1 << 52)
 
 
+def _share() -> Column:
+    """How likely a text is taken for its size, beside a long one."""
+    return 0.5 + F.least(F.col("size") / 512.0, F.lit(1.0)) / 2
+
+
 def _ranked(df: DataFrame, seed: int) -> DataFrame:
     """``df`` with each document's certain copies and its place in the order of its source.
 
     Within a source, short texts are up to half as likely to be taken as texts of 512 words or
-    more, so that scraps do not crowd the sample.
+    more, so that scraps do not crowd the sample. Chances are scaled by ``mean_share``, so that
+    what they let expect still adds up to the remaining target.
     """
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(expected + 1e-9)
-    share = 0.5 + F.least(F.col("size") / 512.0, F.lit(1.0)) / 2
-    chance = F.greatest(F.least((expected - whole) * share, F.lit(1 - 1e-9)), F.lit(1e-9))
+    chance = F.greatest(F.least((expected - whole) * _share() / F.col("mean_share"), F.lit(1 - 1e-9)), F.lit(1e-9))
     u = _uniform(["doc_id", "size"], seed)
     rank = (u / (1 - u)) / (chance / (1 - chance))
     return df.withColumns({
@@ -91,10 +96,13 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     def per_source(df: DataFrame, *columns: Column) -> DataFrame:
         return df.groupBy(F.col("source").alias("_source")).agg(*columns)
 
-    figures = stored(targets.withColumnRenamed("source", "_source"), "source-targets")
+    shares = per_source(sized, (F.sum(F.col("size") * _share()) / F.greatest(F.sum("size"), F.lit(1))).alias("mean_share"))
+    shares = shares.select(F.col("_source").alias("_of"), F.when(F.col("mean_share") > 0, F.col("mean_share")).otherwise(1.0).alias("mean_share"))
+    figures = stored(targets.withColumnRenamed("source", "_source").join(shares, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"), "source-targets")
     rest = F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0))
     ranked = _ranked(sized.join(figures, by, "left").drop("_source"), seed).withColumn("_rest", rest)
-    ranges = ranked.groupBy("source", "_range").agg(F.sum("size").alias("_size"), F.first("_rest").alias("_rest"))
+    # A source whose target is met by whole copies takes no sample, so nothing of it is put in order.
+    ranges = ranked.where("_rest >= 1").groupBy("source", "_range").agg(F.sum("size").alias("_size"), F.first("_rest").alias("_rest"))
     ranges = ranges.withColumn("_before", F.sum("_size").over(Window.partitionBy("source").orderBy("_range")) - F.col("_size"))
     border = stored(per_source(ranges.where("_before <= _rest"), F.max(F.struct("_range", "_before")).alias("_border")), "source-borders")
     at_border = ranked.join(border, by).drop("_source").where("_range = _border._range")
@@ -110,7 +118,7 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     return (
         figures.join(reached.withColumnRenamed("_source", "_of"), same, "left").drop("_of")
         .join(filler.withColumnRenamed("_source", "_of"), same, "left").drop("_of")
-        .select(F.col("_source").alias("source"), "source_size", "target", "last", "_last_range", "filler"))
+        .select(F.col("_source").alias("source"), "source_size", "target", "mean_share", "last", "_last_range", "filler"))
 
 
 def _within() -> Column:
