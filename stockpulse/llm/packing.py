@@ -6,7 +6,8 @@ rows as a sequence has tokens. On it, one sequence after the other is filled: it
 the longest piece left, and a subset-sum dynamic program on a bit set finds the fullest
 combination of the available lengths for the rest. That combination is removed as often as
 the counts allow, so the work does not grow with the number of documents. Pieces of equal
-length are then numbered in parallel, and each number finds its place in the plan.
+length are then numbered in parallel, and each number finds its place in the plan. Pieces as
+long as a sequence, which are most of a table of long texts, fill one each and stay where they are.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm.text import read, stored
 
 SEQUENCE_TOKENS = 2048
-NUMBERING_GROUPS = 256
+GROUP_ROWS = 100_000  # pieces of one length that are numbered together
 BYTES_AT_ONCE = 16_000_000  # text that a task takes up together
 KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers
 
@@ -182,17 +183,21 @@ def plan_packing(counts: np.ndarray, tokens: int = SEQUENCE_TOKENS) -> PackingPl
 def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``; every other column is passed on.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to ``tokens``, and must give
-    the same rows each time it is read. Sequences hold no gaps between pieces.
+    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to ``tokens``, and must be a stored
+    table, which gives the same rows each time it is read. Sequences hold no gaps between pieces.
     """
     # At most ``tokens`` rows reach the driver.
     counts = np.zeros(tokens + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
+    counts[tokens] = 0
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(counts, tokens))
+    # No other sequence has a number below zero.
+    alone = pieces.where(F.col("length") == tokens).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces, groups = pieces.where(F.col("length") < tokens), int(counts.max()) // GROUP_ROWS + 1
 
     # Equally long pieces are numbered within groups, then groups are strung together.
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_GROUPS)).cast("int"))
+    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
     earlier = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = grouped.groupBy("length", "_group").count().withColumn("_first", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
     within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
@@ -205,7 +210,7 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
         return pd.DataFrame({"sequence_id": plan.value.sequences[run] + key - plan.value.keys[run], "offset": plan.value.offsets[run]})
 
     placed = numbered.withColumn("_at", place("length", F.col("_first") + F.col("_number")))
-    return placed.select(*pieces.columns, "_at.sequence_id", "_at.offset")
+    return placed.select(*pieces.columns, "_at.sequence_id", "_at.offset").union(alone)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
