@@ -45,10 +45,10 @@ def test_lines_go_when_an_earlier_one_is_equal_or_one_edit_apart(spark):
     for d, text in enumerate(texts):
         for i, line in enumerate(text.split("\n")):
             if line.strip():
-                if any(line == s or min(len(line), len(s)) >= repeated_lines.MIN_EDITED_CHARS and close(line, s) for s in seen):
+                if any(close(line, s) for s in seen):
                     want.add((d, i))
                 seen.append(line)
-    assert {tuple(r) for r in repeated_lines.repeated_lines(docs).collect()} == want
+    assert {(r.doc_id, r.line_no) for r in repeated_lines.repeated_lines(docs).collect()} == want
     cleaned = repeated_lines.drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     for r in cleaned.collect():
@@ -91,6 +91,30 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).isEmpty()
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(5, "first line\nsecond line", None), (5, "only here\nalso only here", None), (5, "same", None), (5, "same", None), (None, "kept", None), (6, "kept\nown words", None)]
+    got = sorted((r.text for r in repeated_lines.drop_repeated_lines(documents(spark, rows)).collect()))
+    assert got == sorted(["first line\nsecond line", "only here\nalso only here", "same", "same", "kept", "own words"])
+
+
+def test_pairs_within_a_template_are_found(spark):
+    """500 pairs on one template: partners share 82% of their shingles, all others less than 80%."""
+    rnd = random.Random(9)
+    template, rows = random_words(rnd, 1000), []
+    for _ in range(500):
+        common = random_words(rnd, 35)
+        rows += [" ".join([*template, *common, *random_words(rnd, 105)]) for _ in range(2)]
+
+    def similarity(a, b):
+        a, b = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a.split(), b.split()))
+        return len(a & b) / len(a | b)
+
+    assert similarity(rows[0], rows[1]) > 0.81 and similarity(rows[0], rows[2]) < 0.79
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents(spark, [(i, t, None) for i, t in enumerate(rows)])).collect()}
+    assert all(c in (d, d - d % 2) for d, c in got.items())
+    assert sum(got[d] == got[d + 1] for d in range(0, 1000, 2)) >= 495
+
+
 def test_bitmap_passes_every_wanted_row_and_few_others(spark):
     rows = spark.range(-1000, 50_000).selectExpr("id AS doc_id", "'x' AS text").union(spark.sql("SELECT NULL, 'x'"))
     wanted = spark.range(-994, 50_000, 7).selectExpr("id AS doc_id")
@@ -150,5 +174,7 @@ def test_search_finds_nearly_all_true_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(3000), distance))[:10].tolist()) & set(got[q]))
     assert len(got) == 30 and hits >= 0.9 * 300
     assert got[500] == list(range(501, 511))
+    longer = spark.createDataFrame([(9000, [1.0] * 33)], table.schema)
+    assert vector_search.nearest_neighbours(table.where("vec_id < 1000").union(longer), F.col("vec_id") % 100 == 0).count() == 100
     few = vector_search.nearest_neighbours(table.where("vec_id < 4"), F.col("vec_id") == 0)
     assert few.count() == 3 and vector_search.nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()

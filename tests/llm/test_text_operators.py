@@ -59,6 +59,9 @@ def test_cutoffs_spare_good_documents(spark):
     kept = quality_rules.judge(measured, quality_rules.choose_cutoffs(measured, labels)).where("kept")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(900))
     # Without labels only the base rules decide.
+    cutoffs = quality_rules.choose_cutoffs(measured, labels)
+    again = quality_rules.choose_cutoffs(measured, labels.union(labels).union(labels))
+    assert not cutoffs.isEmpty() and sorted(map(tuple, again.collect())) == sorted(map(tuple, cutoffs.collect()))
     unlabelled = quality_rules.judge(measured, quality_rules.choose_cutoffs(measured, labels.limit(0)))
     assert unlabelled.where("kept").count() == 1100
 
