@@ -15,14 +15,18 @@ STOCK_KEYS = ("product_id", "location")
 
 
 def spells(
-    readings: DataFrame, condition: Column, keys: Sequence[str] = STOCK_KEYS, partitions: int | None = None
+    readings: DataFrame,
+    condition: Column,
+    keys: Sequence[str] = STOCK_KEYS,
+    partitions: int | None = None,
+    newest: Column | None = None,
 ) -> DataFrame:
     """Longest runs of readings for which ``condition`` holds, one row each.
 
     ``readings`` needs ``id``, ``timestamp`` and ``keys``, none of them NULL; each key is a
     series of its own, ordered by time, then id. A spell has the id and time of its first
     reading as ``first_reading_id`` and ``started_at``, and lasts until the next reading after the
-    run, or until the newest of all readings if there is none.
+    run, or, if there is none, until ``newest``, by default the time of the newest reading of all.
 
     Only readings that differ from the one before matter, and the ordered series are cut into
     blocks, so a product with very many readings does not end up in one task.
@@ -40,7 +44,8 @@ def spells(
         .where(~F.col("_inside"))
         .select(F.col("lag_1").alias("_first"), *keys, F.col("timestamp").alias("ended_at"))
     )
-    newest = readings.select(F.max("timestamp")).scalar()
+    if newest is None:
+        newest = readings.select(F.max("timestamp")).scalar()
     still_open = latest_per_key(changes, keys).where("_inside").select("_first", *keys, newest.alias("ended_at"))
     return closed.unionByName(still_open).select(
         F.col("_first.id").alias("first_reading_id"), *keys, F.col("_first.timestamp").alias("started_at"), "ended_at"
