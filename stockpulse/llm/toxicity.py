@@ -22,19 +22,20 @@ from pyspark.sql import functions as F
 from stockpulse.llm.text import read, stored
 
 MAX_LABELLED = 8_000
-MAX_VOCABULARY = 2_000
+MAX_VOCABULARY = 50_000
 MARKER_SHARE = 0.95
 SEVERITY_STEPS = (2, 4)  # distinct marker words from which a toxic text is graded 2 and 3
 
 
 def terms(text: Column) -> Column:
-    """Distinct beginnings, of four and of five characters, of the lower-case words; none for NULL.
+    """Distinct lower-case words, and their beginnings of four and of five characters; none for NULL.
 
-    Beginnings stand for a word in all its inflections and keep the vocabulary small.
+    Beginnings stand for a word in all its inflections, also those that no labelled text holds.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    words = F.array_distinct(words)
     stems = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, 5)))
-    return F.array_distinct(F.concat(stems, F.transform(stems, lambda w: F.substring(w, 1, 4))))
+    return F.array_distinct(F.concat(words, stems, F.transform(stems, lambda w: F.substring(w, 1, 4))))
 
 
 @dataclass(frozen=True)
