@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from stockpulse.llm.text import read, stored
 
 SEQUENCE_TOKENS = 2048
-GROUP_ROWS = 100_000  # pieces of one length that are numbered together
+NUMBERING_GROUPS = 256  # for pieces of one length, at least
+GROUP_ROWS = 100_000  # pieces in a group, about, at most
 BYTES_AT_ONCE = 16_000_000  # text that a task takes up together
 KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers
 
@@ -194,7 +195,7 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(counts, tokens))
     # No other sequence has a number below zero.
     alone = pieces.where(F.col("length") == tokens).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    pieces, groups = pieces.where(F.col("length") < tokens), int(counts.max()) // GROUP_ROWS + 1
+    pieces, groups = pieces.where(F.col("length") < tokens), max(NUMBERING_GROUPS, -(-int(counts.max()) // GROUP_ROWS))
 
     # Equally long pieces are numbered within groups, then groups are strung together.
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
