@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,6 +59,23 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``. Call only with a materialised ``df`` that
-    does not read ``path`` itself."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` with ``df``, which may read ``path`` itself.
+
+    The rows are written beside a stored table and only then do the folders change names, so a
+    write that fails leaves the table as it was. Readers that open the table between the two
+    renames find none. The former table stays as ``<path>.replaced-<id>`` until its owner removes it.
+    """
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    table, fresh, former = (
+        spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new-{run}", f"{path}.replaced-{run}")
+    )
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(table):
+        df.write.parquet(path)
+        return
+    df.write.parquet(fresh.toString())
+    if not files.rename(table, former):
+        raise OSError(f"{path} can't be renamed; the new rows are in {fresh}")
+    if not files.rename(fresh, table):
+        files.rename(former, table)
+        raise OSError(f"{fresh} can't be renamed to {path}, which keeps its old rows")

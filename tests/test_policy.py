@@ -9,10 +9,12 @@ from decimal import Decimal
 from statistics import NormalDist, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse import schemas
 from stockpulse.operators import kpis, policy
 from stockpulse.plans import dashboard, policy_jobs
+from stockpulse.sources.tables import replace_table
 from support import assert_same, scale_folder
 
 
@@ -139,6 +141,17 @@ def test_job_leaves_table_alone_without_common_products(spark, demand, inventory
     assert spark.read.parquet(target).count() == 3
 
 
+def test_failed_replacement_leaves_the_stored_policy(spark, scratch):
+    target = os.path.join(scratch, "policy")
+    replace_table(spark.range(3), target)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("no such cost"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="no such cost"):
+        replace_table(broken, target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2]
+    replace_table(spark.read.parquet(target).where("id > 0"), target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
