@@ -7,13 +7,15 @@ value to vectors. Codes within a Hamming radius must agree with the query's up t
 divided by the number of substrings in at least one of them, so probing the near values of every
 substring finds them all. What lies within the radius is then ranked by exact distance.
 
-Vectors are dealt into blocks, each with its own index, and the queries visit every block in
-blocks of their own; each visit returns a query's nearest few.
+Vectors are dealt into blocks by the nearest of some landmark codes, each block with its own
+index. By the triangle inequality a block can hold codes within the radius only if some of its
+distances to the landmark come near the query's own, so a query visits just those blocks.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.text import read
+from stockpulse.llm.text import read, stored
 
 SAMPLE_ROWS = 4_000
 ROTATIONS = 4
 BLOCK_ROWS = 100_000
 QUERY_ROWS = 2_000
 NEAREST = 10
+RING = 16  # bits of distance to a landmark that count as one ring of its block
 RECALL = 0.98  # share of a sample's true neighbours that the radius must take in
 
 
@@ -40,12 +43,13 @@ class Codes:
     radius: int
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of bytes per vector."""
-        return np.packbits((vectors - self.centre) @ self.rotations > 0, axis=1)
+        """One row of 16-bit substrings per vector."""
+        bits = (vectors - self.centre) @ self.rotations > 0
+        return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 16))), axis=1).view(np.uint16)
 
 
 def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Differing bits between rows of bytes."""
+    """Differing bits between codes."""
     return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
 
 
@@ -72,32 +76,89 @@ def _best(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, distances))[:k]
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, codes: Codes, k: int):
-    """The nearest ``k`` of ``vectors`` found for each query: query ids, ids and distances."""
-    wanted, stored_codes = codes.encode(queries), codes.encode(vectors)
-    substrings = stored_codes.shape[1]
-    values = np.arange(256, dtype=np.uint8)
-    within = np.bitwise_count(values[:, None] ^ values) <= codes.radius // substrings
-    found = np.zeros((len(queries), len(vectors)), dtype=bool)
-    for s in range(substrings):
-        order = np.argsort(stored_codes[:, s], kind="stable")
-        bounds = np.searchsorted(stored_codes[order, s], np.arange(257))
-        for value in np.flatnonzero(np.diff(bounds)):
-            asking = np.flatnonzero(within[wanted[:, s], value])
-            found[asking[:, None], order[bounds[value]:bounds[value + 1]]] = True
-    out = []
-    for q, query_id in enumerate(query_ids):
-        near = np.flatnonzero(found[q])
-        near = near[hamming(stored_codes[near], wanted[q]) <= codes.radius]
-        if len(near) <= k:  # too few within the radius: take the nearest codes whatever their distance
-            near = np.argsort(hamming(stored_codes, wanted[q]), kind="stable")[:10 * k]
-        near = near[ids[near] != query_id]
-        distance = np.sqrt(((vectors[near] - queries[q]) ** 2).sum(axis=1))
+class SubstringIndex:
+    """For every substring of the codes of a block, the rows that hold each of its values."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.tables = codes, []
+        for column in codes.T:
+            order = np.argsort(column, kind="stable")
+            values, starts, counts = np.unique(column[order], return_index=True, return_counts=True)
+            self.tables.append((order, values, starts, counts))
+
+    def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Rows near ``code`` in at least one substring: all within ``radius``, and others."""
+        found = np.zeros(len(self.codes), dtype=bool)
+        for part, (order, values, starts, counts) in zip(code, self.tables):
+            near = np.bitwise_count(values ^ part) <= radius // len(self.tables)
+            n = counts[near]
+            found[order[np.repeat(starts[near] - np.cumsum(n) + n, n) + np.arange(n.sum())]] = True
+        return np.flatnonzero(found)
+
+
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Rows without the copies of a vector beyond its ``k + 1`` smallest ids. As ties go to smaller
+    ids, and a query leaves out one id at most, no answer holds the others."""
+    kept, holders = [], {}
+    for i in np.argsort(ids, kind="stable"):
+        smaller = holders.setdefault(vectors[i].tobytes(), [])
+        if not smaller or smaller[-1] != ids[i]:
+            if len(smaller) > k:
+                continue
+            smaller.append(ids[i])
+        kept.append(i)
+    return np.array(kept)
+
+
+def search_block(queries: np.ndarray, query_ids: np.ndarray, home: np.ndarray, vectors: np.ndarray, ids: np.ndarray, codes: Codes, k: int):
+    """The nearest ``k`` of ``vectors`` found for each query: query ids, ids and distances.
+
+    Where ``home`` holds, a query gets ``k`` neighbours even if fewer lie within the radius.
+    """
+    kept = _first_copies(vectors, ids, k)
+    vectors, ids = vectors[kept], ids[kept]
+    index, out = SubstringIndex(codes.encode(vectors)), []
+    for query, query_id, at_home, code in zip(queries, query_ids, home, codes.encode(queries)):
+        near = index.probe(code, codes.radius)
+        near = near[(hamming(index.codes[near], code) <= codes.radius) & (ids[near] != query_id)]
+        if at_home and len(near) < k:
+            others = np.flatnonzero(ids != query_id)
+            near = others[np.argsort(hamming(index.codes[others], code), kind="stable")[:10 * k]]
+        distance = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
         best = _best(distance, ids[near], k)
         out.append((np.full(len(best), query_id), ids[near][best], distance[best]))
     return [np.concatenate(column) for column in zip(*out)]
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """Codes that blocks gather around, and how many vectors each ring of each block holds."""
+
+    codes: np.ndarray
+    rings: np.ndarray | None = None  # landmarks x rings
+
+    def nearest(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block and the ring of every code."""
+        block, apart = np.zeros(len(codes), dtype=np.int32), np.full(len(codes), 1 << 30)
+        for i, landmark in enumerate(self.codes):
+            distance = hamming(codes, landmark)
+            block[distance < apart] = i
+            apart = np.minimum(apart, distance)
+        return block, (apart // RING).astype(np.int32)
+
+    def visits(self, code: np.ndarray, radius: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks that may hold codes within ``radius``, and for each whether it is a home block:
+        one of the nearest that together hold more than ``k`` vectors."""
+        distance = hamming(self.codes, code)
+        low = np.arange(self.rings.shape[1]) * RING
+        reached = (low <= distance[:, None] + radius) & (low + RING > distance[:, None] - radius)
+        order, sizes = np.argsort(distance, kind="stable"), self.rings.sum(axis=1)
+        home = np.zeros(len(distance), dtype=bool)
+        home[order[:np.searchsorted(np.cumsum(sizes[order]), k, side="right") + 1]] = True
+        blocks = np.flatnonzero((home | (reached & (self.rings > 0)).any(axis=1)) & (sizes > 0))
+        return blocks, home[blocks]
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has finite components only, at least one of them not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -121,31 +182,65 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST) -
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimensions = Counter(len(r[0]) for r in sample).most_common(1)[0][0]
-    codes = learn_codes(np.array([r[0] for r in sample if len(r[0]) == dimensions]))
+    learned = np.array([r[0] for r in sample if len(r[0]) == dimensions])
+    codes = learn_codes(learned)
     good = good.where(F.size("embedding") == dimensions)
-    rows, asked = good.agg(F.count("*"), F.count_if("_query")).first()
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // BLOCK_ROWS))
-    query_blocks = max(1, -(-asked // QUERY_ROWS))
-
-    def block(column: str, n: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(3), column), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    held = good.select("vec_id", "embedding", block("vec_id", blocks).alias("_block"), every(query_blocks).alias("_part"))
-    visiting = good.where("_query").select("vec_id", "embedding", block("vec_id", query_blocks).alias("_part"), every(blocks).alias("_block"))
-
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        column = table.column("embedding").combine_chunks()
-        return column.flatten().to_numpy().reshape(-1, dimensions), table.column("vec_id").to_numpy()
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-good.count() // BLOCK_ROWS))
+    # At most one landmark for each row of the sample; blocks that outgrow BLOCK_ROWS are split below.
+    landmarks = Landmarks(np.random.default_rng(7).permutation(np.unique(codes.encode(learned), axis=0))[:blocks])
+
+    def matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+        column = table.column("embedding")
+        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        return column.flatten().to_numpy().reshape(-1, dimensions)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, ring = landmarks.nearest(codes.encode(matrix(batch)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block), pa.array(ring)], [*batch.schema.names, "_block", "_ring"])
+
+    placed = stored(good.mapInArrow(place, "vec_id long, embedding array<double>, _query boolean, _block int, _ring int"), "vector-blocks")
+    rings = np.zeros((len(landmarks.codes), codes.rotations.shape[1] // RING + 2), dtype=np.int64)
+    for row in placed.groupBy("_block", "_ring").count().collect():  # blocks x rings at most
+        rings[row["_block"], row["_ring"]] = row["count"]
+    held_by = Landmarks(landmarks.codes, rings)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            visits = [[{"block": b, "home": h} for b, h in zip(*(x.tolist() for x in held_by.visits(code, codes.radius, k)))]
+                      for code in codes.encode(matrix(batch))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(visits, pa.list_(pa.struct([("block", pa.int32()), ("home", pa.bool_())])))], ["vec_id", "embedding", "visits"])
+
+    routed = placed.where("_query").select("vec_id", "embedding").mapInArrow(
+        route, "vec_id long, embedding array<double>, visits array<struct<block int, home boolean>>")
+    visiting = routed.select("vec_id", "embedding", F.explode("visits").alias("_visit")).select(
+        "vec_id", "embedding", F.col("_visit.block").alias("_block"), F.col("_visit.home").alias("_home"))
+    visitors = {r["_block"]: r["count"] for r in visiting.groupBy("_block").count().collect()}
+    # Large blocks are split, and so are their visitors; only then does a vector go to more than one task.
+    splits = F.broadcast(spark.createDataFrame(
+        [(b, max(1, -(-int(size) // BLOCK_ROWS)), max(1, -(-visitors.get(b, 0) // QUERY_ROWS))) for b, size in enumerate(rings.sum(axis=1))],
+        "_block int, _pieces int, _turns int"))
+
+    def dealt(n: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    held = placed.join(splits, "_block").select("vec_id", "embedding", "_block", dealt("_pieces").alias("_piece"), every("_turns").alias("_turn"))
+    visiting = visiting.join(splits, "_block").select(
+        "vec_id", "embedding", "_home", "_block", every("_pieces").alias("_piece"), dealt("_turns").alias("_turn"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), search_block(*matrix(left), *matrix(right), codes, k))))
+        found = search_block(matrix(left), left.column("vec_id").to_numpy(), left.column("_home").to_numpy(),
+                             matrix(right), right.column("vec_id").to_numpy(), codes, k)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    found = visiting.groupBy("_block", "_part").cogroup(held.groupBy("_block", "_part")).applyInArrow(search, schema)
+    group = ["_block", "_piece", "_turn"]
+    found = visiting.groupBy(*group).cogroup(held.groupBy(*group)).applyInArrow(search, schema)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
