@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns and
 checks; what they find is always reported. Credentials such as passwords and tokens have no
-fixed form. For these, every long token of letters and digits is a candidate on which three
+fixed form. For these, every token that mixes letters and digits is a candidate on which three
 labelers vote or abstain: a regular expression for its shape, a gazetteer of key names before
 it, and the punctuation around it. Expectation-maximisation over all candidates estimates how
 reliable each labeler is and how likely each combination of votes marks a credential. These
@@ -33,7 +33,7 @@ _DIGITS = re.compile(r"[0-9]++")
 _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[A-Za-z0-9_-]{12,}+")
+_TOKEN = re.compile(r"[A-Za-z0-9_-]{6,}+")
 _KEY_BEFORE = re.compile(r"([A-Za-z_]+)[ \"']{0,2}[=:]?[ \"']{0,2}\Z")
 
 
@@ -78,7 +78,7 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 def find_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
-    """(start, end, pattern) of long tokens of letters and digits that no base span touches.
+    """(start, end, pattern) of tokens of six or more letters and digits that no base span touches.
 
     ``pattern`` packs the three votes (0 no, 1 yes, 2 abstain) and three features in base 3.
     """
@@ -95,7 +95,7 @@ def find_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[
             1 if key and key.group(1).lower() in KEY_NAMES else 2,
             1 if before.rstrip(" ")[-1:] in tuple("=:\"'") else 0,
         )
-        features = (int(hexadecimal), min(len(value) // 16, 2), min(3 * digits // len(value), 2))
+        features = (int(hexadecimal), (len(value) >= 12) + (len(value) >= 32), min(3 * digits // len(value), 2))
         pattern = 0
         for x in (*votes, *features):
             pattern = 3 * pattern + x
