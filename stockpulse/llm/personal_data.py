@@ -86,7 +86,7 @@ def find_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[
     for token in _TOKEN.finditer(text):
         value, start, end = token.group(), token.start(), token.end()
         digits = sum(c.isdigit() for c in value)
-        if not digits or digits == len(value) or any(s < end and start < e for _, s, e in taken):
+        if not digits or not value.strip("0123456789_-") or any(s < end and start < e for _, s, e in taken):
             continue
         before, hexadecimal = text[max(0, start - 24):start], not value.lower().strip("0123456789abcdef")
         key = _KEY_BEFORE.search(before)

@@ -110,6 +110,10 @@ def test_credentials_are_reported_and_words_are_not(spark):
     spans = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
     assert all(spans[i] == ["secret", "secret"] for i in range(40))
     assert not any(spans[i] for i in range(40, 61))
+    short = [f'{name} = "{digest(i)[:n]}z7"' for i, (name, n) in enumerate([("password", 6), ("pwd", 5), ("secret", 9)])]
+    mixed = texts + short + ["the mp3player and room12b were new"] * 20
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(documents(spark, mixed)).collect()}
+    assert [found[i] for i in range(61, 64)] == [1, 1, 1] and not any(found[i] for i in range(64, 84))
     assert personal_data.find_personal_data(documents(spark, [None])).first().spans == []
 
 
