@@ -115,6 +115,24 @@ def test_pairs_within_a_template_are_found(spark):
     assert sum(got[d] == got[d + 1] for d in range(0, 1000, 2)) >= 495
 
 
+def test_pairs_within_a_template_of_common_parts_are_found(spark):
+    """2,000 pairs whose every shingle is common: ten sections, each ending in one of 50 phrases.
+
+    Partners differ in three phrases; others agree in hardly any but share two thirds of their text.
+    """
+    rnd, rows = random.Random(5), []
+
+    def text(phrases):
+        return " ".join(" ".join([*(f"t{s}w{i}" for i in range(31)), *(f"s{s}p{p}x{i}" for i in range(3))]) for s, p in enumerate(phrases))
+
+    for _ in range(2000):
+        phrases = [rnd.randrange(50) for _ in range(10)]
+        rows += [text(phrases), text([(p + 1) % 50 if s in (2, 5, 8) else p for s, p in enumerate(phrases)])]
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents(spark, [(i, t, None) for i, t in enumerate(rows)])).collect()}
+    assert all(got[d] == got[d + 1] for d in range(0, 4000, 2))
+    assert len(set(got.values())) > 1950
+
+
 def test_bitmap_passes_every_wanted_row_and_few_others(spark):
     rows = spark.range(-1000, 50_000).selectExpr("id AS doc_id", "'x' AS text").union(spark.sql("SELECT NULL, 'x'"))
     wanted = spark.range(-994, 50_000, 7).selectExpr("id AS doc_id")
