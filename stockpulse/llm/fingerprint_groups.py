@@ -8,6 +8,11 @@ fingerprints within the radius are within the threshold in at least one part. Cu
 thresholds are chosen by dynamic programming on the number of candidates that a sample lets
 expect. Each fingerprint then probes the indexed parts for others within their thresholds.
 
+A part alone is met by chance ever more often as a table grows. So the principle is applied again
+to the positions outside of it: cut into one more piece than the radius, two fingerprints within
+the radius agree in at least one piece. Only those that meet in a part and agree in a piece of the
+rest are candidates, which chance hardly ever makes of two different texts.
+
 Those with a candidate are verified without comparing them in pairs, as copies may come in
 thousands: two fingerprints are within two bits exactly if changing at most one bit in each
 can make them equal. A changed fingerprint can stem from 65 others at most, so these groups
@@ -85,11 +90,18 @@ def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
+def pieces(group: list[int], radius: int = RADIUS) -> list[list[int]]:
+    """The positions outside of ``group`` in ``radius`` plus one pieces; one empty piece if too few are left."""
+    rest = [b for b in range(BITS) if b not in group]
+    cuts = [len(rest) * i // (radius + 1) for i in range(radius + 2)]
+    return [rest[a:b] for a, b in zip(cuts, cuts[1:])] if len(rest) > radius else [[]]
+
+
 def choose_parts(sample: np.ndarray, rows: int, radius: int = RADIUS) -> list[tuple[list[int], int]]:
     """Parts (bit positions) and thresholds for the cheapest search among ``rows`` fingerprints.
 
-    The cost of a part is the number of probes that its threshold takes, and the verification of
-    a fingerprint times the chance that a probe meets another one. Thresholds plus one add up to
+    The cost of a part is the number of probes that its threshold takes, one for each piece of the
+    rest, and the verification of a fingerprint times the chance that a probe meets another one. Thresholds plus one add up to
     ``radius`` plus one; parts left without a share are not searched.
     """
     bits = np.unpackbits(sample.astype(np.int64).view(np.uint8), bitorder="little").reshape(-1, BITS).astype(float)
@@ -101,11 +113,17 @@ def choose_parts(sample: np.ndarray, rows: int, radius: int = RADIUS) -> list[tu
         for group in groups:
             a, b = bits[:half, group], bits[half:2 * half, group]
             apart = np.rint(a.sum(1)[:, None] + b.sum(1) - 2 * a @ b.T)
+            rest = pieces(group, radius)
+            agree = np.zeros(apart.shape, dtype=bool)
+            for piece in rest:
+                c, d = bits[:half, piece], bits[half:2 * half, piece]
+                agree |= np.rint(c.sum(1)[:, None] + d.sum(1) - 2 * c @ d.T) == 0
             options = [(0.0, -1)]
             for threshold in range(radius + 1):
                 probes = sum(comb(len(group), i) for i in range(threshold + 1))
-                chance = max(float((apart <= threshold).mean()) if half else 0.0, probes / 2.0 ** len(group))
-                options.append((probes + (BITS + 1) * min(1.0, chance * rows), threshold))
+                by_chance = sum(probes / 2.0 ** (len(group) + len(piece)) for piece in rest)
+                chance = max(float(((apart <= threshold) & agree).mean()) if half else 0.0, by_chance)
+                options.append((probes * len(rest) + (BITS + 1) * min(1.0, chance * rows), threshold))
             plans = {
                 share: min(((plans[share - t - 1][0] + cost, [*plans[share - t - 1][1], t]) for cost, t in options if share - t - 1 in plans), key=lambda p: p[0])
                 for share in range(radius + 2) if any(share - t - 1 in plans for _, t in options)}
@@ -121,19 +139,21 @@ def _signed(bits: tuple[int, ...] | list[int]) -> int:
 
 
 def with_candidates(distinct: DataFrame, parts: list[tuple[list[int], int]]) -> DataFrame:
-    """The rows of ``distinct`` whose ``fingerprint`` has another within the threshold in some part."""
+    """The rows of ``distinct`` whose ``fingerprint`` has another within the threshold in some part
+    that also agrees in a piece of the rest."""
 
-    def probes(part: int, group: list[int], threshold: int) -> Column:
+    def probes(part: int, group: list[int], piece: list[int], threshold: int) -> Column:
         flips = F.array(*[F.lit(_signed(flip)).cast("long") for n in range(threshold + 1) for flip in combinations(group, n)])
-        inside = F.col("fingerprint").bitwiseAND(F.lit(_signed(group)).cast("long"))
+        inside = F.col("fingerprint").bitwiseAND(F.lit(_signed([*group, *piece])).cast("long"))
         return F.transform(flips, lambda flip: F.struct(F.lit(part).alias("part"), inside.bitwiseXOR(flip).alias("value"), (flip == 0).alias("own")))
 
-    probe = F.explode(F.concat(*[probes(part, *cut) for part, cut in enumerate(parts)])).alias("probe")
+    cuts = [(group, piece, threshold) for group, threshold in parts for piece in pieces(group)]
+    probe = F.explode(F.concat(*[probes(part, *cut) for part, cut in enumerate(cuts)])).alias("probe")
     entries = distinct.select("id", "fingerprint", probe).select("id", "fingerprint", "probe.*")
-    held = entries.where("own").groupBy("part", "value").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    met = entries.groupBy("part", "value").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("own").alias("held"))
     # Written first, so that the join may split the entries of a very common value among tasks.
-    met = entries.join(stored(held, "fingerprint-parts"), ["part", "value"]).where("low != id or high != id")
-    return met.select("id", "fingerprint").distinct()
+    met = stored(met.where("held and low != high").select("part", "value"), "fingerprint-parts")
+    return entries.join(met, ["part", "value"]).select("id", "fingerprint").distinct()
 
 
 def near_links(candidates: DataFrame) -> DataFrame:

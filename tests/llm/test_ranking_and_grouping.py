@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -121,6 +122,17 @@ def test_every_cut_of_the_bits_finds_all_links(spark, rows):
     assert roots == plain_groups(prints.tolist())
 
 
+def test_unrelated_fingerprints_are_hardly_ever_candidates(spark):
+    """What is verified grows with the links, not with the chance meetings of a larger table."""
+    prints = np.unique(np.random.default_rng(3).integers(-(1 << 63), (1 << 63) - 1, 200_000))
+    prints = np.concatenate([prints, prints[:20] ^ np.int64(5)])
+    table = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(prints)), "fingerprint": prints}))
+    parts = fingerprint_groups.choose_parts(prints[::100], len(prints))
+    found = {r.id for r in fingerprint_groups.with_candidates(table, parts).collect()}
+    assert {*range(20), *range(len(prints) - 20, len(prints))} <= found
+    assert len(found) < 200
+
+
 def plain_clusters(vectors, clusters=16, rounds=3):
     """``vectors`` maps ids to lists of whole numbers."""
     order = sorted(vectors, key=lambda i: hashlib.sha256(f"1:{i}".encode()).hexdigest())
