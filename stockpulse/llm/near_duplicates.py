@@ -15,7 +15,9 @@ shingles is then verified on the whole texts, and links are joined into classes.
 Documents written on one template may all share bands while only some are near duplicates, and
 a few partners can miss those. So documents whose band still holds more than one class get a
 second look, by their rarest shingles: two sets can't be similar enough without sharing one.
-What is common to the whole template is thereby left out, and the rest is banded again.
+All documents of different classes that share a rare shingle are compared, first by small bitmaps
+that bound how many shingles differ, then in full. So no link is lost between documents that share
+a band, whatever its size.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.components import connected_components
@@ -34,8 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 RANDOM_PARTNERS = 3
-RARE_BANDS, RARE_BAND_ROWS = 32, 3
-PAIRED = 8  # documents of a group of rare shingles that are all compared with each other
+BITMAP_WORDS = 16  # of 64 bits, in the bitmap of a document's shingles
 FILTER_BITS = 26  # places in the bitmap of wanted ids
 _WORDS_AT_ONCE = 2_000_000
 
@@ -131,7 +132,8 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     """Distinct pairs of ``id`` and ``partner`` that share a band; ``shared`` comes from ``shared_bands``.
 
     ``leading`` tells the partners that stand out in a band from those picked at random.
-    The number of pairs grows in proportion to the documents, whatever the groups' sizes.
+    The number of pairs grows in proportion to the documents, whatever the groups' sizes. What these
+    partners miss in bands that still hold several classes, ``overlooked_links`` finds exactly.
     """
     standing = shared.groupBy("id").agg(F.sum(F.log2("n")).alias("standing"))
     ranked = shared.join(standing, "id")
@@ -196,28 +198,36 @@ def verified_links(pairs: DataFrame, documents: DataFrame, similarity: float = S
     return led.union(similar(open_pairs))
 
 
-def rare_pairs(documents: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents of different classes that have rare shingles in common.
+def shingle_bitmap(shingle: str) -> Column:
+    """Aggregate of ``BITMAP_WORDS`` numbers, in which each of a set's shingles turns over one bit.
 
-    ``documents`` holds ``doc_id``, its class ``root`` and its ``rare`` shingles. Documents meet in
-    the group of each such shingle, and in bands of the smallest hashes of all of them, which
-    tell apart what is written on one template even where every single shingle is common. Groups
-    of up to ``PAIRED`` documents are compared in full, members of larger ones with the first and
-    the last, so the pairs grow in proportion to the documents.
+    Shingles that two sets share turn over the same bits, so their bitmaps differ in no more bits
+    than the sets do in shingles.
     """
-    seeds = F.sequence(F.lit(0), F.lit(RARE_BANDS * RARE_BAND_ROWS - 1))
-    smallest = F.transform(seeds, lambda seed: F.array_min(F.transform("rare", lambda s: F.xxhash64(s, seed))))
-    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("smallest", i * RARE_BAND_ROWS + 1, RARE_BAND_ROWS)) for i in range(RARE_BANDS)])
-    hashed = documents.where(F.size("rare") > 0).withColumn("smallest", smallest)
-    keyed = hashed.select("doc_id", "root", F.explode(F.concat("rare", bands)).alias("key"))
-    entries = stored(keyed, "rare-shingles")
-    groups = entries.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.array(F.min("doc_id"), F.max("doc_id")).alias("partners"))
-    groups = stored(groups.where("low != high").select("key", "n", "partners"), "rare-groups")
-    small = entries.join(groups.where(F.col("n") <= PAIRED).select("key"), "key").groupBy("key").agg(F.collect_list("doc_id").alias("partners"))
-    partners = small.union(groups.where(F.col("n") > PAIRED).select("key", "partners"))
-    paired = entries.join(partners, "key").select("doc_id", F.explode("partners").alias("partner")).where("doc_id != partner")
-    return paired.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
+    word, bit = F.pmod(shingle, F.lit(BITMAP_WORDS)), F.shiftrightunsigned(shingle, 16).bitwiseAND(F.lit(63)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return F.array(*[F.bit_xor(F.when(word == i, flag).otherwise(F.lit(0).cast("long"))) for i in range(BITMAP_WORDS)])
+
+
+def rare_pairs(documents: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of documents of different classes that share a rare shingle and may be similar.
+
+    ``documents`` holds ``doc_id``, its class ``root``, its ``rare`` shingles, and the ``size`` and
+    ``bitmap`` of its whole set. Pairs are told apart by their bitmaps while they are joined, so
+    only likely ones are written. Shingles with the same holders count once.
+    """
+    entries = stored(documents.select("doc_id", "root", F.explode("rare").alias("key")), "rare-shingles")
+    holders = [F.bit_xor(F.xxhash64(F.lit(i), "doc_id")).alias(f"h{i}") for i in range(2)]
+    groups = entries.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *holders).where("low != high")
+    groups = stored(groups.groupBy("h0", "h1").agg(F.min("key").alias("key")).select("key"), "rare-groups")
+    # Written first, so that the join may split a group with very many documents among tasks.
+    members = stored(entries.join(groups, "key").select("key", "doc_id").join(documents.select("doc_id", "root", "size", "bitmap"), "doc_id"), "rare-members")
+    a, b = members.alias("a"), members.alias("b")
+    bits = [F.bit_count(F.col("a.bitmap")[i].bitwiseXOR(F.col("b.bitmap")[i])) for i in range(BITMAP_WORDS)]
+    differing = F.greatest(sum(bits[1:], bits[0]), F.abs(F.col("a.size") - F.col("b.size")))
+    likely = differing * (1 + similarity) <= (F.col("a.size") + F.col("b.size")) * (1 - similarity) + 1e-6
+    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & apart & likely).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
 def overlooked_links(shared: DataFrame, roots: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -235,10 +245,12 @@ def overlooked_links(shared: DataFrame, roots: DataFrame, documents: DataFrame,
     sets = shingle_sets(documents, wanted.select("doc_id"))
     held = sets.select("doc_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     frequency = stored(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle-frequencies")
-    sorted_sets = held.join(frequency, "shingle").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
+    sorted_sets = held.join(frequency, "shingle").groupBy("doc_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rarest"), shingle_bitmap("shingle").alias("bitmap"))
     needed = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1).cast("int")
     rare = F.transform(F.filter(F.slice("rarest", F.lit(1), needed), lambda s: s["n"] > 1), lambda s: s["shingle"].cast("long"))
-    pairs = rare_pairs(sorted_sets.select("doc_id", rare.alias("rare")).join(wanted, "doc_id"))
+    rarest = stored(sorted_sets.select("doc_id", "size", "bitmap", rare.alias("rare")).join(wanted, "doc_id"), "rarest-shingles")
+    pairs = rare_pairs(rarest, similarity)
     known = pairs.join(roots.toDF("a", "of_a"), "a", "left").join(roots.toDF("b", "of_b"), "b", "left")
     return similar_pairs(known.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"), sets, similarity)
 

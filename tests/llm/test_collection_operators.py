@@ -133,6 +133,20 @@ def test_pairs_within_a_template_of_common_parts_are_found(spark):
     assert len(set(got.values())) > 1950
 
 
+def test_every_link_in_a_large_band_is_found(spark):
+    """60 documents in one band, each made of 40 common parts and some of 14 others: links equal brute force."""
+    rnd = random.Random(4)
+    parts = [" ".join(random_words(rnd, 12)) for _ in range(54)]
+    rows = [" ".join(parts[:40] + [p for p in parts[40:] if rnd.random() < 0.5]) for _ in range(60)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (r.split() for r in rows)]
+    want = {(a, b) for b in range(60) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert 100 < len(want) < 1700
+    shared = spark.createDataFrame([(i, 1, 60) for i in range(60)], "id long, key long, n long")
+    alone = spark.createDataFrame([], "id long, root long")
+    found = near_duplicates.overlooked_links(shared, alone, documents(spark, [(i, t, None) for i, t in enumerate(rows)]))
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_bitmap_passes_every_wanted_row_and_few_others(spark):
     rows = spark.range(-1000, 50_000).selectExpr("id AS doc_id", "'x' AS text").union(spark.sql("SELECT NULL, 'x'"))
     wanted = spark.range(-994, 50_000, 7).selectExpr("id AS doc_id")
