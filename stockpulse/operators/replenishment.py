@@ -50,36 +50,33 @@ def lead_time_demand(daily: DataFrame, days: int = DEFAULT_POLICY.lead_time_days
     """How often each demand occurred over ``days`` consecutive dates: ``product_id``, ``demand``, ``times``.
 
     ``daily`` comes from ``daily_demand``; a lead time starts on every date for which it ends by the
-    product's last one. Dates without sales are never made up as rows: each daily total is
-    added to the lead times that hold it, and those that hold none are counted as the rest.
+    product's last one. Dates without sales are never made up as rows: each daily total raises the
+    demand from the first lead time that holds it and lowers it after the last one, and between
+    two such changes all lead times have the same demand.
     """
     spans = daily.groupBy("product_id").agg(
         F.min("demand_date").alias("_first"), F.date_sub(F.max("demand_date"), days - 1).alias("_last")
     )
-    starts = F.sequence(
-        F.greatest("_first", F.date_sub("demand_date", days - 1)), F.least("_last", "demand_date"), F.expr("INTERVAL 1 DAY")
-    )
-    inside = F.greatest("_first", F.date_sub("demand_date", days - 1)) <= F.least("_last", "demand_date")
-    held = (
+    enters = F.struct(F.greatest("_first", F.date_sub("demand_date", days - 1)).alias("start"), F.col("total_quantity").alias("change"))
+    leaves = F.struct(F.date_add(F.least("_last", "demand_date"), 1).alias("start"), (-F.col("total_quantity")).alias("change"))
+    changes = (
         daily.join(spans.where("_first <= _last"), "product_id")
-        .where(inside)
-        .select("product_id", "total_quantity", F.explode(starts).alias("start"))
-        .groupBy("product_id", "start")
-        .agg(F.sum("total_quantity").alias("demand"))
-        .groupBy("product_id", "demand")
-        .agg(F.count(F.lit(1)).alias("times"))
+        .select("product_id", F.explode(F.array(enters, leaves)).alias("c"))
+        .select("product_id", "c.*")
     )
-    met = held.groupBy("product_id").agg(F.sum("times").alias("_met"))
-    idle = (
-        spans.where("_first <= _last")
-        .join(met, "product_id", "left")
-        .select(
+    by_start = Window.partitionBy("product_id").orderBy("start")
+    upto = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of changes on one date only the last is followed by a later date.
+    return (
+        changes.select(
             "product_id",
-            F.lit(0).cast("long").alias("demand"),
-            (F.date_diff("_last", "_first") + 1 - F.coalesce("_met", F.lit(0))).alias("times"),
+            F.sum("change").over(upto).alias("demand"),
+            F.date_diff(F.lead("start").over(by_start), "start").alias("times"),
         )
+        .where("times > 0")
+        .groupBy("product_id", "demand")
+        .agg(F.sum("times").alias("times"))
     )
-    return held.unionByName(idle.where("times > 0")).groupBy("product_id", "demand").agg(F.sum("times").alias("times"))
 
 
 def reorder_point_service_level(

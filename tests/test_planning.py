@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,16 @@ def test_running_total_spans_partitions(spark):
     for r in sorted(got.collect(), key=lambda r: (-r.v, r.id)):
         assert r.v_before == before
         before += r.v
+
+
+def test_lead_times_are_counted_without_being_written_out(spark):
+    sold = {("a", 0): 5, ("a", 2): -5, ("a", 3): 4, ("a", 30): 7, ("b", 1): 1, ("b", 6): 1, ("c", 0): 2, ("c", 6): 3}
+    first = dt.date(2024, 2, 20)
+    rows = [(p, first + dt.timedelta(d), q) for (p, d), q in sold.items()]
+    got = replenishment.lead_time_demand(spark.createDataFrame(rows, "product_id string, demand_date date, total_quantity long"), 7)
+    want = Counter()
+    for product, start, end in (("a", 0, 30), ("b", 1, 6), ("c", 0, 6)):
+        for day in range(start, end - 5):
+            want[product, sum(sold.get((product, d), 0) for d in range(day, day + 7))] += 1
+    assert {(r.product_id, r.demand): r.times for r in got.collect()} == want
+    assert "sequence(" not in got._jdf.queryExecution().optimizedPlan().toString()
