@@ -9,6 +9,7 @@ from datetime import datetime
 
 from stockpulse.operators import features, kpis, policy
 from stockpulse.operators.selection import latest_per_key, recent_history
+from stockpulse.plans.model_jobs import newest_event
 from stockpulse.streaming.decode import accepted_demand
 from support import scale_folder
 
@@ -47,6 +48,12 @@ def test_time_window_reaches_the_scan(spark):
     assert "GreaterThan(timestamp," in plan
 
 
+def test_training_window_reads_the_newest_event_once(spark):
+    demand, _, _ = tables(spark)
+    plan = plan_of(recent_history(demand, newest_event(demand), 90))
+    assert "GreaterThan(timestamp,2" in plan and "ubquery" not in plan
+
+
 def test_policy_pushes_completeness_into_the_scan(spark):
     demand, inventory, _ = tables(spark)
     plan = plan_of(policy.inventory_policy(demand, inventory), "formatted")
